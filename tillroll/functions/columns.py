@@ -139,6 +139,9 @@ def in_interval(ts: Column, start, end) -> Column:
     return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
 
 
-def nulls_last_key(ts: Column, *rest: Column) -> Column:
-    """Ordering key: time ascending with nulls last, then the tie breakers."""
-    return F.struct(ts.isNull().alias("k0"), ts.alias("k1"), *[c.alias(f"k{i + 2}") for i, c in enumerate(rest)])
+def nulls_last_key(*cols: Column) -> Column:
+    """Ordering key over several columns, each ascending with nulls last."""
+    parts = []
+    for i, c in enumerate(cols):
+        parts += [c.isNull().alias(f"n{i}"), c.alias(f"v{i}")]
+    return F.struct(*parts)

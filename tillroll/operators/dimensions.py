@@ -128,3 +128,70 @@ def product_dim_merge(raw: DataFrame, stored: DataFrame, run_id: str) -> DataFra
     touched = touched_keys(raw, "stock_code", run_id)
     scoped = raw.join(touched, "stock_code", "left_semi")
     return merge_dimension(stored, dim_product(scoped), touched, "stock_code", PRODUCT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DIM_ORDER = "invoice_timestamp NULLS LAST, invoice_no NULLS LAST, seq, ingested_at"
+
+DIM_CUSTOMER_SQL = f"""
+SELECT customer_id, min(invoice_timestamp) AS first_purchase_at, max(invoice_timestamp) AS last_purchase_at,
+       count(DISTINCT invoice_no) AS total_order_count,
+       first(country ORDER BY {_DIM_ORDER}) FILTER (WHERE country IS NOT NULL) AS country
+FROM retail_events WHERE event_type = 'order' AND customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+DIM_CUSTOMER_MAX_SQL = """
+SELECT customer_id, min(invoice_timestamp) AS first_purchase_at, max(invoice_timestamp) AS last_purchase_at,
+       count(DISTINCT invoice_no) AS total_order_count, max(country) AS country
+FROM retail_events WHERE event_type = 'order' AND customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+DIM_PRODUCT_SQL = f"""
+WITH g AS (
+  SELECT stock_code,
+         first(category ORDER BY {_DIM_ORDER}) FILTER (WHERE category IS NOT NULL) AS category,
+         first(description ORDER BY {_DIM_ORDER}) FILTER (WHERE description IS NOT NULL) AS description,
+         max(unit_price) AS latest_unit_price
+  FROM retail_events WHERE event_type = 'order' AND stock_code IS NOT NULL GROUP BY stock_code)
+SELECT stock_code, category, description, description AS product_name, latest_unit_price FROM g
+"""
+
+DIM_PRODUCT_MAX_SQL = """
+SELECT stock_code, max(category) AS category, max(description) AS description, max(unit_price) AS latest_unit_price
+FROM retail_events WHERE stock_code IS NOT NULL GROUP BY stock_code
+"""
+
+CUSTOMER_COUNTRY_CONFLICTS_SQL = f"""
+WITH a AS ({DIM_CUSTOMER_SQL}), b AS ({DIM_CUSTOMER_MAX_SQL})
+SELECT a.customer_id, a.country AS first_country, b.country AS max_country
+FROM a JOIN b ON a.customer_id = b.customer_id
+WHERE a.country IS NOT NULL AND b.country IS NOT NULL AND a.country <> b.country
+"""
+
+PRODUCT_LATEST_PRICE_SQL = """
+SELECT stock_code, max(invoice_timestamp) AS latest_at,
+       first(unit_price ORDER BY invoice_timestamp DESC, invoice_no DESC NULLS LAST, seq DESC, ingested_at DESC)
+         AS latest_unit_price
+FROM retail_events
+WHERE event_type = 'order' AND stock_code IS NOT NULL AND unit_price IS NOT NULL AND invoice_timestamp IS NOT NULL
+GROUP BY stock_code
+"""
+
+DIM_INCREMENTAL_MERGE_SQL = f"""
+WITH touched AS (SELECT DISTINCT customer_id FROM retail_events
+                 WHERE event_type = 'order' AND customer_id IS NOT NULL AND load_run_id = 'rt-20260302'),
+full_dim AS ({DIM_CUSTOMER_SQL})
+SELECT * FROM customer_dim WHERE customer_id NOT IN (SELECT customer_id FROM touched)
+UNION ALL
+SELECT f.* FROM full_dim f JOIN touched t ON f.customer_id = t.customer_id
+"""
+
+PRODUCT_DIM_MERGE_SQL = f"""
+WITH touched AS (SELECT DISTINCT stock_code FROM retail_events
+                 WHERE event_type = 'order' AND stock_code IS NOT NULL AND load_run_id = 'rt-20260302'),
+full_dim AS ({DIM_PRODUCT_SQL})
+SELECT * FROM product_dim WHERE stock_code NOT IN (SELECT stock_code FROM touched)
+UNION ALL
+SELECT f.* FROM full_dim f JOIN touched t ON f.stock_code = t.stock_code
+"""

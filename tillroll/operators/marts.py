@@ -9,7 +9,9 @@ from tillroll.config import CANCEL, ORDER
 from tillroll.functions import guarded_rate, line_amount, repeat_flag
 from tillroll.schemas import AMOUNT, DAILY_ORDERS_COLUMNS, MART_BASE_COLUMNS
 
-_ZERO = F.lit(0).cast(AMOUNT)
+
+def _zero() -> F.Column:
+    return F.lit(0).cast(AMOUNT)
 
 
 def mart_base(raw: DataFrame) -> DataFrame:
@@ -57,8 +59,8 @@ def mart_daily_orders(base: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_event_cnt"),
         F.count_if(_is(ORDER)).alias("order_cnt"),
         F.count_if(_is(CANCEL)).alias("cancel_cnt"),
-        F.sum(F.when(_is(ORDER), F.col("sales_amount")).otherwise(_ZERO)).alias("order_sales_amount"),
-        F.sum(F.when(_is(CANCEL), F.col("sales_amount")).otherwise(_ZERO)).alias("cancel_sales_amount"),
+        F.sum(F.when(_is(ORDER), F.col("sales_amount")).otherwise(_zero())).alias("order_sales_amount"),
+        F.sum(F.when(_is(CANCEL), F.col("sales_amount")).otherwise(_zero())).alias("cancel_sales_amount"),
     )
     return daily.select(
         "order_date", "total_event_cnt", "order_cnt", "cancel_cnt",
@@ -81,8 +83,8 @@ def mart_product_sales(base: DataFrame, product_dim: DataFrame) -> DataFrame:
         F.sum(units).alias("total_event_cnt"),
         F.sum(F.when(_is(ORDER), units).otherwise(F.lit(0).cast("long"))).alias("order_cnt"),
         F.sum(F.when(_is(CANCEL), units).otherwise(F.lit(0).cast("long"))).alias("cancel_cnt"),
-        F.sum(F.when(_is(ORDER), F.col("sales_amount")).otherwise(_ZERO)).alias("order_sales_amount"),
-        F.sum(F.when(_is(CANCEL), F.col("sales_amount")).otherwise(_ZERO)).alias("cancel_sales_amount"),
+        F.sum(F.when(_is(ORDER), F.col("sales_amount")).otherwise(_zero())).alias("order_sales_amount"),
+        F.sum(F.when(_is(CANCEL), F.col("sales_amount")).otherwise(_zero())).alias("cancel_sales_amount"),
     )
     with_category = per_day.join(product_categories(product_dim), "stock_code", "left")
     return with_category.select(
@@ -215,3 +217,121 @@ def approx_country_buyers(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("country").agg(
         F.approx_count_distinct("customer_id", APPROX_RSD).cast("double").alias("approx_customer_cnt")
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Tables are views under their stored names.  Used by the tests as an
+# independent statement of each mart.
+
+MART_BASE_SQL = """
+SELECT event_id, event_type, invoice_no, stock_code, customer_id, invoice_timestamp, invoice_date,
+       quantity, unit_price,
+       CAST(round(abs(CAST(coalesce(quantity, 0) AS DECIMAL(10,0)) * coalesce(unit_price, 0)), 2)
+            AS DECIMAL(18,2)) AS sales_amount
+FROM retail_events
+WHERE invoice_date IS NOT NULL AND event_type IN ('order', 'cancel')
+"""
+
+MART_DAILY_ORDERS_SQL = f"""
+WITH base AS ({MART_BASE_SQL}),
+d AS (
+  SELECT invoice_date AS order_date, count(*) AS total_event_cnt,
+         count(*) FILTER (WHERE event_type = 'order') AS order_cnt,
+         count(*) FILTER (WHERE event_type = 'cancel') AS cancel_cnt,
+         sum(CASE WHEN event_type = 'order' THEN sales_amount ELSE 0 END) AS o,
+         sum(CASE WHEN event_type = 'cancel' THEN sales_amount ELSE 0 END) AS c
+  FROM base GROUP BY invoice_date)
+SELECT order_date, total_event_cnt, order_cnt, cancel_cnt,
+       CAST(o - c AS DECIMAL(18,2)) AS total_sales_amount,
+       CAST(o AS DECIMAL(18,2)) AS order_sales_amount,
+       CAST(c AS DECIMAL(18,2)) AS cancel_sales_amount,
+       CASE WHEN total_event_cnt > 0 THEN round(order_cnt::DOUBLE / total_event_cnt * 100, 2) ELSE 0.0 END AS order_rate,
+       CASE WHEN total_event_cnt > 0 THEN round(cancel_cnt::DOUBLE / total_event_cnt * 100, 2) ELSE 0.0 END AS cancel_rate
+FROM d
+"""
+
+PRODUCT_ENRICH_SQL = f"""
+WITH base AS ({MART_BASE_SQL}),
+cat AS (SELECT stock_code, min(category) AS category FROM product_dim GROUP BY stock_code)
+SELECT base.*, cat.category FROM base LEFT JOIN cat ON base.stock_code = cat.stock_code
+"""
+
+MART_PRODUCT_SALES_SQL = f"""
+WITH e AS ({PRODUCT_ENRICH_SQL}),
+g AS (
+  SELECT stock_code, invoice_date AS order_date, category,
+         CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS total_event_cnt,
+         CAST(sum(CASE WHEN event_type = 'order' THEN coalesce(quantity, 0) ELSE 0 END) AS BIGINT) AS order_cnt,
+         CAST(sum(CASE WHEN event_type = 'cancel' THEN coalesce(quantity, 0) ELSE 0 END) AS BIGINT) AS cancel_cnt,
+         CAST(sum(CASE WHEN event_type = 'order' THEN sales_amount ELSE 0 END) AS DECIMAL(18,2)) AS order_sales_amount,
+         CAST(sum(CASE WHEN event_type = 'cancel' THEN sales_amount ELSE 0 END) AS DECIMAL(18,2)) AS cancel_sales_amount
+  FROM e GROUP BY stock_code, invoice_date, category)
+SELECT stock_code, order_date, category, total_event_cnt, order_cnt, cancel_cnt,
+       order_sales_amount, cancel_sales_amount,
+       CASE WHEN total_event_cnt > 0 THEN round(order_cnt::DOUBLE / total_event_cnt * 100, 2) ELSE 0.0 END AS order_rate,
+       CASE WHEN total_event_cnt > 0 THEN round(cancel_cnt::DOUBLE / total_event_cnt * 100, 2) ELSE 0.0 END AS cancel_rate
+FROM g
+"""
+
+CUSTOMER_ENRICH_SQL = f"""
+WITH base AS ({MART_BASE_SQL}),
+c AS (SELECT customer_id, max(total_order_count) AS total_order_count FROM customer_dim GROUP BY customer_id)
+SELECT base.*, c.total_order_count FROM base JOIN c ON base.customer_id = c.customer_id
+"""
+
+CUSTOMER_DAYS_SQL = f"""
+WITH e AS ({CUSTOMER_ENRICH_SQL})
+SELECT DISTINCT invoice_date AS order_date, customer_id,
+       CAST(CASE WHEN total_order_count >= 2 THEN 1 ELSE 0 END AS INTEGER) AS is_repeat
+FROM e WHERE event_type = 'order'
+"""
+
+MART_CUSTOMER_REPEAT_SQL = f"""
+WITH cd AS ({CUSTOMER_DAYS_SQL}),
+g AS (SELECT order_date, count(*) AS total_customer_cnt, CAST(sum(is_repeat) AS BIGINT) AS repeat_customer_cnt
+      FROM cd GROUP BY order_date)
+SELECT order_date, total_customer_cnt, repeat_customer_cnt,
+       CASE WHEN total_customer_cnt > 0 THEN round(repeat_customer_cnt::DOUBLE / total_customer_cnt * 100, 2)
+            ELSE 0.0 END AS repeat_customer_rate
+FROM g
+"""
+
+CUSTOMER_REPEAT_CUMULATIVE_SQL = f"""
+WITH base AS ({MART_BASE_SQL}),
+o AS (SELECT * FROM base WHERE event_type = 'order' AND customer_id IS NOT NULL),
+inv AS (SELECT customer_id, invoice_no, min(invoice_date) AS d FROM o GROUP BY customer_id, invoice_no),
+r AS (SELECT customer_id, d, row_number() OVER (PARTITION BY customer_id ORDER BY d, invoice_no) AS k FROM inv),
+days AS (SELECT DISTINCT invoice_date AS order_date FROM o)
+SELECT order_date, total_customer_cnt, repeat_customer_cnt,
+       CASE WHEN total_customer_cnt > 0 THEN round(repeat_customer_cnt::DOUBLE / total_customer_cnt * 100, 2)
+            ELSE 0.0 END AS repeat_customer_rate
+FROM (SELECT days.order_date,
+             (SELECT count(*) FROM r WHERE k = 1 AND r.d <= days.order_date) AS total_customer_cnt,
+             (SELECT count(*) FROM r WHERE k = 2 AND r.d <= days.order_date) AS repeat_customer_cnt
+      FROM days)
+"""
+
+CUSTOMER_PRODUCT_REPEAT_SQL = f"""
+WITH base AS ({MART_BASE_SQL})
+SELECT customer_id, stock_code, count(DISTINCT invoice_no) AS invoice_cnt, count(DISTINCT invoice_no) >= 2 AS is_repeat
+FROM base WHERE event_type = 'order' AND customer_id IS NOT NULL GROUP BY customer_id, stock_code
+"""
+
+PEAK_HOURS_SQL = f"""
+WITH base AS ({MART_BASE_SQL}),
+h AS (SELECT CAST(hour(invoice_timestamp) AS INTEGER) AS order_hour, count(DISTINCT invoice_no) AS invoice_cnt,
+             CAST(sum(sales_amount) AS DECIMAL(18,2)) AS sales_amount
+      FROM base WHERE event_type = 'order' AND invoice_timestamp IS NOT NULL GROUP BY 1)
+SELECT order_hour, invoice_cnt, sales_amount, CAST(rank() OVER (ORDER BY sales_amount DESC) AS INTEGER) AS sales_rank
+FROM h
+"""
+
+MART_RECONCILIATION_SQL = f"""
+WITH d AS ({MART_DAILY_ORDERS_SQL}), p AS ({MART_PRODUCT_SALES_SQL}),
+ps AS (SELECT order_date, CAST(sum(order_sales_amount) AS DECIMAL(18,2)) AS po,
+              CAST(sum(cancel_sales_amount) AS DECIMAL(18,2)) AS pc FROM p GROUP BY order_date)
+SELECT d.order_date, d.order_sales_amount AS daily_order_amount, ps.po AS product_order_amount,
+       d.cancel_sales_amount AS daily_cancel_amount, ps.pc AS product_cancel_amount,
+       (d.order_sales_amount IS NOT DISTINCT FROM ps.po AND d.cancel_sales_amount IS NOT DISTINCT FROM ps.pc) AS balanced
+FROM d LEFT JOIN ps ON d.order_date = ps.order_date
+"""

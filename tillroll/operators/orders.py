@@ -99,3 +99,69 @@ def late_lines(raw: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFram
     return headed.join(stored, ["invoice_no", "event_id"], "left_anti").select(
         "event_id", "invoice_no", "invoice_timestamp", "ingested_at", "seq"
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+ORDER_INFO_SQL = """
+SELECT invoice_no,
+       first(event_type ORDER BY invoice_timestamp NULLS LAST, seq, ingested_at)
+         FILTER (WHERE event_type IS NOT NULL) AS event_type,
+       first(invoice_timestamp ORDER BY invoice_timestamp NULLS LAST, seq, ingested_at) AS invoice_timestamp,
+       first(invoice_date ORDER BY invoice_timestamp NULLS LAST, seq, ingested_at) AS invoice_date,
+       first(invoice_time ORDER BY invoice_timestamp NULLS LAST, seq, ingested_at) AS invoice_time,
+       first(customer_id ORDER BY invoice_timestamp NULLS LAST, seq, ingested_at) AS customer_id,
+       first(country ORDER BY invoice_timestamp NULLS LAST, seq, ingested_at) AS country
+FROM retail_events WHERE invoice_no IS NOT NULL GROUP BY invoice_no
+"""
+
+COMPLETED_INVOICE_LINES_SQL = """
+SELECT * FROM retail_events r WHERE r.invoice_no IN (SELECT invoice_no FROM order_headers)
+"""
+
+ORDER_DETAIL_SQL = """
+SELECT event_id, event_type, invoice_no, stock_code, category, description, quantity, unit_price
+FROM retail_events r WHERE r.invoice_no IN (SELECT invoice_no FROM order_headers)
+"""
+
+CASCADE_DELETE_DETAILS_SQL = """
+SELECT * FROM order_lines WHERE invoice_no NOT IN (
+  SELECT invoice_no FROM order_headers
+  WHERE invoice_timestamp >= TIMESTAMP '2026-03-01 00:00:00' AND invoice_timestamp < TIMESTAMP '2026-03-08 00:00:00')
+"""
+
+ORDER_TOTALS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_lines),
+g AS (SELECT invoice_no, count(*) AS line_cnt, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS unit_sum,
+             CAST(sum(round(abs(CAST(coalesce(quantity, 0) AS DECIMAL(10,0)) * coalesce(unit_price, 0)), 2))
+                  AS DECIMAL(18,2)) AS amount
+      FROM l GROUP BY invoice_no),
+h AS (SELECT DISTINCT invoice_no FROM order_headers)
+SELECT h.invoice_no, coalesce(g.line_cnt, 0) AS line_cnt, coalesce(g.unit_sum, 0) AS unit_sum,
+       CAST(coalesce(g.amount, 0) AS DECIMAL(18,2)) AS amount
+FROM h LEFT JOIN g ON h.invoice_no = g.invoice_no
+"""
+
+ORPHAN_ORDER_LINES_SQL = """
+SELECT * FROM order_lines WHERE invoice_no NOT IN (SELECT invoice_no FROM order_headers)
+"""
+
+DUPLICATE_HEADERS_SQL = """
+SELECT invoice_no, count(*) AS header_cnt,
+       count(DISTINCT (event_type, invoice_timestamp, invoice_date, invoice_time, customer_id, country)) AS version_cnt
+FROM order_headers GROUP BY invoice_no HAVING count(*) >= 2
+"""
+
+INCOMPLETE_INVOICES_SQL = """
+SELECT invoice_no, count(*) AS line_cnt, min(invoice_timestamp) AS first_at
+FROM retail_events
+WHERE invoice_no IS NOT NULL AND invoice_no NOT IN (SELECT invoice_no FROM order_headers)
+GROUP BY invoice_no
+"""
+
+LATE_LINES_SQL = """
+SELECT r.event_id, r.invoice_no, r.invoice_timestamp, r.ingested_at, r.seq
+FROM retail_events r
+WHERE r.invoice_no IN (SELECT invoice_no FROM order_headers)
+  AND NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.invoice_no = r.invoice_no AND l.event_id = r.event_id)
+"""

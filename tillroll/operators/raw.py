@@ -50,17 +50,12 @@ def dedup_events(raw: DataFrame) -> DataFrame:
 def interval_filter(raw: DataFrame, start=None, end=None) -> DataFrame:
     """Raw rows with start <= invoice_timestamp < end; every row when a bound is unset.
 
-    The matching ``invoice_date`` range is added to the predicate so that a
-    table partitioned by date is pruned to the days of the interval.
+    The predicate is on the time alone and is pushed to the Parquet scan as
+    a row-group filter; stored dates are not assumed to agree with times.
     """
     if start is None or end is None:
         return raw
-    day_lo = F.to_date(F.lit(start).cast("timestamp_ntz"))
-    day_hi = F.to_date(F.lit(end).cast("timestamp_ntz"))
-    return raw.where(
-        (F.col("invoice_date") >= day_lo) & (F.col("invoice_date") <= day_hi)
-        & in_interval(F.col("invoice_timestamp"), start, end)
-    )
+    return raw.where(in_interval(F.col("invoice_timestamp"), start, end))
 
 
 def interval_count(raw: DataFrame, start, end) -> DataFrame:
@@ -93,3 +88,34 @@ def event_id_collisions(raw: DataFrame) -> DataFrame:
         .where(F.col("row_cnt") >= 2)
         .select("event_id", "row_cnt", "line_cnt", (F.col("line_cnt") >= 2).alias("is_collision"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DEDUP_EVENTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id
+                               ORDER BY invoice_timestamp NULLS LAST, seq, ingested_at) AS rn
+  FROM retail_events) WHERE rn = 1
+"""
+
+INTERVAL_FILTER_SQL = """
+SELECT * FROM retail_events
+WHERE invoice_timestamp >= TIMESTAMP '2026-03-01 00:00:00' AND invoice_timestamp < TIMESTAMP '2026-03-08 00:00:00'
+"""
+
+INTERVAL_COUNT_SQL = """
+SELECT TIMESTAMP '2026-03-01 00:00:00' AS interval_start, TIMESTAMP '2026-03-08 00:00:00' AS interval_end,
+       count(*) AS row_count
+FROM retail_events
+WHERE invoice_timestamp >= TIMESTAMP '2026-03-01 00:00:00' AND invoice_timestamp < TIMESTAMP '2026-03-08 00:00:00'
+"""
+
+INVOICE_LOOKUP_SQL = "SELECT * FROM retail_events WHERE invoice_no = '700000'"
+
+PURCHASE_FILTER_SQL = "SELECT * FROM retail_events WHERE event_type = 'order' AND customer_id IS NOT NULL"
+
+EVENT_ID_COLLISIONS_SQL = """
+SELECT event_id, count(*) AS row_cnt, count(DISTINCT seq) AS line_cnt, count(DISTINCT seq) >= 2 AS is_collision
+FROM retail_events GROUP BY event_id HAVING count(*) >= 2
+"""

@@ -128,3 +128,62 @@ def stock_code_variants(transactions: DataFrame) -> DataFrame:
         )
         .where(F.col("variant_cnt") >= 2)
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PARSED_DATE = r"""
+coalesce(
+  CASE WHEN regexp_matches(invoice_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$')
+       THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') END,
+  CASE WHEN regexp_matches(invoice_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$')
+       THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M:%S') END,
+  CASE WHEN regexp_matches(invoice_date, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{1,2}:[0-9]{2}$')
+       THEN try_strptime(regexp_replace(invoice_date, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ', '\1/\2/20\3 '),
+                         '%m/%d/%Y %H:%M') END,
+  CASE WHEN regexp_matches(invoice_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+       THEN try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') END)
+"""
+
+VALID_INVOICE_DATES_SQL = f"""
+SELECT seq, original_ts FROM (SELECT seq, {_PARSED_DATE} AS original_ts FROM retail_transactions)
+WHERE original_ts IS NOT NULL
+"""
+
+COERCE_FIELDS_SQL = r"""
+SELECT seq,
+       CASE WHEN regexp_matches(quantity, '^-?[0-9]+$') THEN TRY_CAST(quantity AS INTEGER) END AS quantity,
+       CASE WHEN regexp_matches(unit_price, '^-?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(unit_price AS DECIMAL(10,2)) END
+         AS unit_price,
+       CASE WHEN regexp_matches(customer_id, '^[0-9]+(\.0)?$')
+            THEN regexp_replace(regexp_extract(customer_id, '^([0-9]+)', 1), '^0+([0-9])', '\1') END AS customer_id,
+       description
+FROM retail_transactions
+"""
+
+SPLIT_STOCK_CODE_SQL = """
+SELECT seq,
+       CASE WHEN regexp_matches(stock_code, '^[0-9]+$') THEN stock_code ELSE left(stock_code, length(stock_code) - 1) END
+         AS stock_code,
+       CASE WHEN regexp_matches(stock_code, '^[0-9]+$') THEN 'ETC' ELSE right(stock_code, 1) END AS category
+FROM retail_transactions WHERE stock_code IS NOT NULL AND stock_code <> ''
+"""
+
+REJECTED_TRANSACTIONS_SQL = f"""
+SELECT seq, reason FROM (
+  SELECT seq, CASE WHEN invoice_no IS NULL THEN 'missing_invoice'
+                   WHEN stock_code IS NULL OR stock_code = '' THEN 'missing_code'
+                   WHEN {_PARSED_DATE} IS NULL THEN 'bad_date'
+                   WHEN NOT coalesce(regexp_matches(quantity, '^-?[0-9]+$'), false)
+                        OR TRY_CAST(quantity AS INTEGER) IS NULL THEN 'bad_quantity' END AS reason
+  FROM retail_transactions) WHERE reason IS NOT NULL
+"""
+
+STOCK_CODE_VARIANTS_SQL = """
+WITH s AS (
+  SELECT CASE WHEN regexp_matches(stock_code, '^[0-9]+$') THEN stock_code
+              ELSE left(stock_code, length(stock_code) - 1) END AS code, stock_code AS landed
+  FROM retail_transactions WHERE stock_code IS NOT NULL AND stock_code <> '')
+SELECT code AS stock_code, count(DISTINCT landed) AS variant_cnt, list_sort(list(DISTINCT landed)) AS variants
+FROM s GROUP BY code HAVING count(DISTINCT landed) >= 2
+"""
