@@ -72,7 +72,7 @@ def decode_fields(records: DataFrame) -> DataFrame:
 
 def decode_messages(records: DataFrame) -> DataFrame:
     """Decoded fields of every distinct record; unreadable values give is_json false."""
-    return decode_fields(distinct_records(records)).select(*DECODED_COLUMNS)
+    return classify_records(records).select(*DECODED_COLUMNS)
 
 
 def _present(kind: F.Column) -> F.Column:
@@ -95,8 +95,15 @@ def rejection_reason() -> F.Column:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Decoded distinct records with their rejection reason (null when accepted)."""
-    return decode_fields(distinct_records(records)).withColumn("reason", rejection_reason())
+    """Decoded distinct records with their rejection reason (null when accepted).
+
+    Records are decoded and judged map side, then collapsed by topic
+    position.  The aggregate also keeps later filters on decoded columns
+    from being pushed into the decoding projection, where they would repeat
+    the JSON parse for every reference.
+    """
+    judged = decode_fields(records).withColumn("reason", rejection_reason())
+    return distinct_records(judged)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -127,10 +134,10 @@ def completed_invoices(records: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _fallback_id() -> F.Column:
+def _fallback_id(parsed_ts: F.Column | None = None) -> F.Column:
+    ts = parse_iso_time(F.col("invoice_timestamp")) if parsed_ts is None else parsed_ts
     return fallback_event_id(
-        F.col("invoice_no"), F.col("stock_code"), F.col("category"), F.col("customer_id"),
-        parse_iso_time(F.col("invoice_timestamp")), F.col("event_type"),
+        F.col("invoice_no"), F.col("stock_code"), F.col("category"), F.col("customer_id"), ts, F.col("event_type"),
     )
 
 
@@ -144,22 +151,31 @@ def fallback_event_ids(records: DataFrame) -> DataFrame:
 
 
 def raw_rows(classified: DataFrame, run_id: str, ingested_at=None) -> DataFrame:
-    """Typed raw rows of accepted line records, keeping their topic position and time."""
+    """Typed raw rows of accepted line records, keeping their topic position and time.
+
+    Both times are parsed once in their own projection; the derived date,
+    time text and fallback id refer to the parsed columns, which keeps the
+    generated code small.
+    """
     clock = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
     lines = classified.where(
         F.col("reason").isNull() & (F.col("tag") != TAG_MARKER)
+    ).select(
+        "*",
+        parse_iso_time(F.col("invoice_timestamp")).alias("_ts"),
+        parse_iso_time(F.col("original_invoice_timestamp")).alias("_ots"),
     )
-    ts = parse_iso_time(F.col("invoice_timestamp"))
+    ts = F.col("_ts")
     return lines.select(
         "msg_partition", "msg_offset", "msg_timestamp",
-        F.coalesce(F.col("event_id"), _fallback_id()).alias("event_id"),
+        F.coalesce(F.col("event_id"), _fallback_id(ts)).alias("event_id"),
         "event_type", "invoice_no", "stock_code", "category",
         F.trim(F.col("description")).alias("description"),
         "quantity", "unit_price", "customer_id", "country",
         ts.alias("invoice_timestamp"),
         F.to_date(ts).alias("invoice_date"),
         time_text(ts).alias("invoice_time"),
-        parse_iso_time(F.col("original_invoice_timestamp")).alias("org_invoice_timestamp"),
+        F.col("_ots").alias("org_invoice_timestamp"),
         clock.alias("ingested_at"),
         F.lit(run_id).alias("load_run_id"),
         "tag",
