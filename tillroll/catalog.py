@@ -43,7 +43,7 @@ from tillroll.streaming.topic import export_topic, read_export_stream, write_key
 BATCH_RUN_ID = "batch"
 STREAM_RUN_ID = "stream"
 # Micro-batches an exported topic is replayed in.
-REPLAY_BATCHES = 8
+REPLAY_BATCHES = 4
 
 
 def _t(spark, d, name) -> DataFrame:

@@ -29,11 +29,18 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     return reader.parquet(path).select(*TRANSACTIONS.fieldNames())
 
 
+# Read side: an unquoted empty field is null and a quoted "" is empty text.
+# The CSV parser hands back ``nullValue`` for an unquoted empty field, so a
+# sentinel that differs from "" keeps the two apart.
+_NULL_SENTINEL = "\u0000null\u0000"
+
+
 def _read_csv_options() -> dict:
     opts = {k: v for k, v in _CSV_OPTIONS.items() if v is not None}
     opts["enforceSchema"] = "true"
     opts["mode"] = "FAILFAST"
     opts["emptyValue"] = ""
+    opts["nullValue"] = _NULL_SENTINEL
     return opts
 
 
