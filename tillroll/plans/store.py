@@ -70,6 +70,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+# Writers per partition value: rows of one day are spread over this many
+# tasks by a content hash, so a hot day never lands in a single task while
+# a day still gets only a few files.
+WRITERS_PER_PARTITION = 4
+
+
+def clustered(df: DataFrame, part: str) -> DataFrame:
+    """Shuffle rows so that each task writes few partition folders.
+
+    The salt is a hash of the row's content, so a retried task sees the same
+    rows (no random salt).
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITERS_PER_PARTITION))
+    return df.repartition(F.col(part), salt)
+
+
 class RetailStore:
     """Named tables below one root folder."""
 
@@ -100,14 +116,14 @@ class RetailStore:
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         part = PARTITION_OF.get(name)
-        writer = df.write.mode("overwrite")
+        writer = (clustered(df, part) if part else df).write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         part = PARTITION_OF.get(name)
-        writer = df.write.mode("append")
+        writer = (clustered(df, part) if part else df).write.mode("append")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(self.path(name))

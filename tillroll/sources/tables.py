@@ -57,8 +57,10 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     staged = reliable_checkpoint(df)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in staged.columns]), F.lit(4))
     try:
-        staged.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        (staged.repartition(F.col(partition_col), salt)
+         .write.mode("overwrite").partitionBy(partition_col).parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     # Touched partitions that are now empty: a bounded list of partition values.
