@@ -73,3 +73,27 @@ def test_stream_matches_batch(spark, topic):
 
 def test_restart_after_crash_between_writes(spark, topic):
     assert _snapshot(_run(spark, topic, interrupted=True)) == _snapshot(_run(spark, topic, interrupted=False))
+
+
+def test_stream_equals_brute_force_on_tables(spark, sf_small):
+    """Over a whole exported topic: first arrival per id, and orders from lines before the last marker."""
+    from tillroll import catalog as C
+    from tillroll.operators import messages as Mg
+    from tillroll.operators import orders as O
+    from tillroll.operators.raw import keep_first
+    from tillroll.schemas import RAW_COLUMNS
+    from tillroll.sources.tables import read_table
+
+    records = read_table(spark, sf_small, "event_messages")
+    classified = Mg.classify_records(records)
+    arrival = F.struct("msg_timestamp", "msg_partition", "msg_offset")
+    first = keep_first(Mg.raw_rows(classified, "x"), "event_id", arrival,
+                       RAW_COLUMNS + ["msg_timestamp", "msg_partition", "msg_offset"])
+    store = C._stream_store(spark, sf_small)
+    got = {(r.event_id, r.msg_partition, r.msg_offset) for r in store.stored("retail_events").collect()}
+    assert got == {(r.event_id, r.msg_partition, r.msg_offset) for r in first.collect()}
+    last = Mg.marker_rows(classified).groupBy("invoice_no").agg(F.max(arrival).alias("_last"))
+    lines = first.join(last, "invoice_no").where(arrival < F.col("_last")).select(*RAW_COLUMNS)
+    assert {tuple(r) for r in store.read("order_headers").collect()} == {tuple(r) for r in O.order_info(lines).collect()}
+    assert sorted(tuple(r) for r in store.read("order_lines").select("invoice_no", "event_id").collect()) == sorted(
+        tuple(r) for r in lines.select("invoice_no", "event_id").collect())
