@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.config import fresh_dir
@@ -72,3 +72,22 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     clear = marked.where(~F.col("_near")).select(*rows.columns)
     near = marked.where("_near").join(keys.select(key), key, "left_anti").select(*rows.columns)
     return clear.unionByName(near)
+
+
+def with_rank(rows: DataFrame, group: str, shard: str, order: str) -> DataFrame:
+    """Add ``rank``, from 0, of each row in its group in the order of ``shard``, then ``order``.
+
+    Rows are numbered within (group, shard), so a hot group is spread over
+    tasks; a count for each shard gives the offsets.
+    """
+    counts = rows.groupBy(group, shard).count()
+    earlier = Window.partitionBy(group).orderBy(shard).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(group, shard, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    own = F.row_number().over(Window.partitionBy(group, shard).orderBy(order)) - 1
+    return rows.withColumn("_own", own).join(offsets, [group, shard]).select(
+        *rows.columns, (F.col("_before") + F.col("_own")).alias("rank"))
+
+
+def shard_of(column: str, rows: int, size: int = 50_000) -> Column:
+    """A shard number by hash, for shards of about ``size`` of the given number of rows."""
+    return F.pmod(F.xxhash64(column), F.lit(rows // size + 1))
