@@ -26,7 +26,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     re-read instead of a recomputation.
     """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

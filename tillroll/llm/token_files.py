@@ -3,8 +3,8 @@
 Each id is replaced by its rank among all ids, the most frequent first, and
 written in one to four bytes.  The byte counts of four ids share one control
 byte; control and data bytes lie in separate columns, so numpy decodes whole
-blocks by table lookup.  A token folder holds ``ids`` (the id of each rank)
-and ``blocks`` (documents in ascending id order), both Parquet.
+documents by table lookup.  A token folder holds ``ids`` (the id of each rank)
+and ``documents`` (in ascending id order), both Parquet.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import staged
 from tillroll.llm.tokens import token_ids
 
-BLOCKS = ("part int, start long, n_tokens long, doc_ids array<long>, lengths array<long>, control binary, data binary")
+DOCUMENTS = "doc_id long, n_tokens long, control binary, data binary"
 
 # For each control byte: the byte counts of its four values, and for each of
 # their 16 bytes the place among the group's data bytes, or 16 for a zero byte.
@@ -30,101 +31,137 @@ _PLACES = np.where(_WITHIN, (np.cumsum(_COUNTS, 1) - _COUNTS)[:, :, None] + np.a
 _GROUP = _COUNTS.sum(1)
 
 
-def encode(values: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit values."""
+def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Control bytes, data bytes and byte count of each value; the number of values divides by four."""
     values = np.ascontiguousarray(values, "<u4")
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    groups = np.zeros((len(values) + 3) // 4 * 4, np.uint8)
-    groups[: len(values)] = extra
-    control = groups.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
+    control = extra.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
     data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return control.tobytes(), data.tobytes()
+    return control, data, extra + 1
 
 
-def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` values of a block."""
-    groups = np.frombuffer(control, np.uint8)
-    padded = np.concatenate([np.frombuffer(data, np.uint8), np.zeros(32, np.uint8)])
-    first = np.cumsum(_GROUP[groups]) - _GROUP[groups]
-    places = _PLACES[groups]
-    index = np.where(places < 16, places + first[:, None], len(padded) - 1)
-    return padded[index].reshape(-1).view("<u4")[:n]
+def decode(control: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The values, four for each control byte."""
+    padded = np.concatenate([data, np.zeros(1, np.uint8)])
+    first = np.cumsum(_GROUP[control]) - _GROUP[control]
+    places = _PLACES[control]
+    return padded[np.where(places < 16, places + first[:, None], len(data))].reshape(-1).view("<u4")
 
 
-def _count_ids(definition: str):
+def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Binary values that lie one after the other in ``data``; ``ends`` starts with 0."""
+    offsets = pa.py_buffer(np.ascontiguousarray(ends, np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, offsets, pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _ends(lengths: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths, dtype=np.int64)])
+
+
+def _ids(definition: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            for _, _, ids, _ in token_ids(batch.column(0), definition):
-                found = np.bincount(ids, minlength=len(total))
-                found[: len(total)] += total
-                total = found
-        used = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
+            done = 0
+            for ids, offsets in token_ids(batch.column(1), definition):
+                rows, size = len(offsets) - 1, np.uint16 if ids.max(initial=end_id) < 1 << 16 else np.uint32
+                closed = np.insert(ids, offsets[1:], end_id).astype(size)
+                ends = offsets + np.arange(rows + 1)
+                yield pa.record_batch([
+                    batch.column(0)[done: done + rows], pa.array(np.diff(ends)), _binary(closed, ends * closed.itemsize),
+                ], ["doc_id", "n_tokens", "ids"])
+                done += rows
     return run
 
 
-def _encode_blocks(definition: str, ranks: np.ndarray, end_id: int):
+def _stored_ids(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The ids of each document, stored in two or four bytes each."""
+    for n, ids in zip(batch.column("n_tokens").to_pylist(), batch.column("ids")):
+        yield np.frombuffer(ids.as_buffer(), np.uint16 if ids.as_buffer().size == 2 * n else np.uint32)
+
+
+def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        found = np.bincount(np.concatenate([np.empty(0, np.uint16), *_stored_ids(batch)]), minlength=len(total))
+        found[: len(total)] += total
+        total = found
+    used = np.flatnonzero(total)
+    yield pa.record_batch([pa.array(used), pa.array(total[used])], ["id", "n"])
+
+
+def _encoded(ranks: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for lo, hi, ids, offsets in token_ids(batch.column(1), definition):
-                lengths = np.diff(offsets) + 1
-                control, data = encode(ranks[np.insert(ids, offsets[1:], end_id)])
-                n = int(lengths.sum())
-                yield pa.RecordBatch.from_pylist([{
-                    "part": part, "start": start, "n_tokens": n, "doc_ids": batch.column(0)[lo:hi].to_pylist(),
-                    "lengths": lengths.tolist(), "control": control, "data": data}], schema)
-                start += n
-    schema = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()),
-                        ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-                        ("control", pa.binary()), ("data", pa.binary())])
+            control, data = [], []
+            for ids in _stored_ids(batch):
+                values = np.zeros((len(ids) + 3) // 4 * 4, np.uint32)
+                values[: len(ids)] = ranks[ids]
+                own_control, own_data, _ = encode(values)
+                control.append(own_control)
+                data.append(own_data)
+            yield pa.record_batch([
+                batch.column("doc_id"), batch.column("n_tokens"),
+                *(_binary(np.concatenate([np.empty(0, np.uint8), *x]), _ends([len(y) for y in x])) for x in (control, data)),
+            ], ["doc_id", "n_tokens", "control", "data"])
     return run
 
 
+def _with_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the partition's number and the ids before each document in it."""
+    part, before = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        ends = _ends(batch.column("n_tokens").to_numpy()) + before
+        before = int(ends[-1])
+        yield pa.record_batch(
+            [pa.array(np.full(batch.num_rows, part, np.int32)), pa.array(ends[:-1]), *batch.columns],
+            ["part", "start", *batch.schema.names])
+
+
 def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
     """Encode every text, append ``end_id``, and write a new token folder at ``path``.
 
     A null or empty text gives the end id alone.  Ids of documents are unique
-    longs.  An empty table gives a folder without blocks.  Texts are encoded
-    twice, first to count ids, so that no table of raw ids is stored.
+    longs.  An empty table gives a folder without documents.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    counts = texts.select("text").mapInArrow(_count_ids(definition), "id long, n long")
+    plain = staged(texts.mapInArrow(_ids(definition, end_id), "doc_id long, n_tokens long, ids binary"), "ids")
+    counts = plain.select("n_tokens", "ids").mapInArrow(_count_ids, "id long, n long")
     # At most one row for each id of the vocabulary.
-    used = {r.id: r.n for r in counts.groupBy("id").agg(F.sum("n").alias("n")).collect()}
-    used.setdefault(end_id, 0)
+    used = {r.id: r.n for r in counts.groupBy("id").agg(F.sum("n").alias("n")).collect()} or {end_id: 0}
     order = sorted(used, key=lambda i: (-used[i], i))
     ranks = np.zeros(max(order) + 1, np.uint32)
     ranks[order] = np.arange(len(order))
-    spark = docs.sparkSession
-    spark.createDataFrame(list(enumerate(order)), "rank long, id long").coalesce(1).write.parquet(os.path.join(path, "ids"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_encode_blocks(definition, ranks, end_id), BLOCKS).write.parquet(os.path.join(path, "blocks"))
+    table = docs.sparkSession.createDataFrame(list(enumerate(order)), "rank long, id long")
+    table.coalesce(1).write.parquet(os.path.join(path, "ids"))
+    ordered = plain.mapInArrow(_encoded(ranks), DOCUMENTS).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(_with_starts, f"part int, start long, {DOCUMENTS}").write.parquet(os.path.join(path, "documents"))
 
 
-def _decode_blocks(id_of_rank: np.ndarray, before: dict[int, int]):
+def _decoded(id_of_rank: np.ndarray, before: dict[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                part, start, n, docs, lengths, control, data = (column[row] for column in batch.columns)
-                ids = id_of_rank[decode(control.as_py(), data.as_py(), n.as_py())]
-                ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths.values.to_numpy())])
-                packed = pa.LargeBinaryArray.from_buffers(
-                    pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
-                first = before[part.as_py()] + start.as_py()
-                yield pa.record_batch(
-                    [docs.values, pa.array(ends[:-1] + first), packed.cast(pa.binary())], ["doc_id", "start", "ids"])
+            parts = batch.column("part").to_numpy()
+            first = np.array([before[p] for p in parts.tolist()], np.int64)
+            ids = []
+            for n, control, data in zip(batch.column("n_tokens").to_pylist(), batch.column("control"), batch.column("data")):
+                values = decode(*(np.frombuffer(x.as_buffer(), np.uint8) for x in (control, data)))
+                ids.append(id_of_rank[values[:n]])
+            joined = np.concatenate([np.empty(0, "<u4"), *ids])
+            yield pa.record_batch([
+                batch.column("doc_id"), pa.array(batch.column("start").to_numpy() + first), batch.column("n_tokens"),
+                _binary(joined, 4 * _ends(batch.column("n_tokens").to_numpy())),
+            ], ["doc_id", "start", "n_tokens", "ids"])
     return run
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian unsigned 32-bit)."""
+    """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids`` (little-endian, 32 bits each)."""
     # Bounded by the vocabulary, and by the number of written partitions.
     ids = [r.id for r in spark.read.parquet(os.path.join(path, "ids")).orderBy("rank").collect()]
-    blocks = spark.read.schema(BLOCKS).parquet(os.path.join(path, "blocks"))
+    stored = spark.read.schema(f"part int, start long, {DOCUMENTS}").parquet(os.path.join(path, "documents"))
     before, total = {}, 0
-    for r in blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect():
+    for r in stored.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect():
         before[r.part], total = total, total + r.n
-    return blocks.mapInArrow(_decode_blocks(np.array(ids, "<u4"), before), "doc_id long, start long, ids binary")
+    return stored.mapInArrow(
+        _decoded(np.array(ids, "<u4"), before), "doc_id long, start long, n_tokens long, ids binary")

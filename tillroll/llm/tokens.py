@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,34 +33,60 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
-def token_ids(column: pa.Array, definition: str) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Ids of the texts of ``column``, a slice of rows at a time: first row, end row, ids, offsets.
+def _word_ids(words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of each word, joined, and the number of ids of each word.
+
+    The tokenizer lower-cases, and starts anew at punctuation after a letter
+    or digit, so a word and its ASCII punctuation end are encoded apart; that
+    leaves fewer different pieces.  Words that may hold a special token stay whole.
+    """
+    plain = pc.invert(pc.match_substring(words, "<|"))
+    low = pc.if_else(plain, pc.ascii_lower(words), words)
+    core = pc.if_else(plain, pc.ascii_rtrim(low, characters=string.punctuation), low)
+    tail = pc.if_else(plain, pc.replace_substring_regex(low, r"^(?s:.*?)([!-/:-@\[-`{-~]*)$", r"\1"), "")
+    pieces = pa.concat_arrays([core, tail]).dictionary_encode()
+    coded = [x.ids for x in tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)]
+    sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+    flat = np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum()))
+    order = pieces.indices.to_numpy().reshape(2, -1).T.reshape(-1)
+    return _gather(flat, sizes, order), sizes[order].reshape(-1, 2).sum(1)
+
+
+def _gather(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """The runs of ``flat``, of the given sizes, in the order of ``index``."""
+    length = sizes[index]
+    ends = np.cumsum(length)
+    shift = (np.cumsum(sizes) - sizes)[index] - (ends - length)
+    return flat[np.arange(int(length.sum())) + np.repeat(shift, length)]
+
+
+def _slices(column: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Words of the texts, a slice of rows at a time: offsets of each text's words, and words as a dictionary."""
+    column = column.cast(pa.large_string()).fill_null("")
+    for lo, hi in slices(text_bytes(column)[1], SLICE_BYTES):
+        lists = pc.ascii_split_whitespace(column[lo:hi])
+        bounds = lists.offsets.to_numpy()
+        yield bounds - bounds[0], lists.flatten().dictionary_encode()
+
+
+def token_ids(column: pa.Array, definition: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of the texts of ``column``, a slice of rows at a time, with the offsets of each text.
 
     The tokenizer splits at white space and drops it, so a text's ids are the
     ids of its words in a row: each distinct word of a slice is encoded once.
     """
     tokenizer = _tokenizer(definition)
-    column = column.cast(pa.large_string()).fill_null("")
-    _, offsets = text_bytes(column)
-    for lo, hi in slices(offsets, SLICE_BYTES):
-        lists = pc.ascii_split_whitespace(column[lo:hi])
-        words = lists.flatten().dictionary_encode()
-        coded = [x.ids for x in tokenizer.encode_batch_fast(words.dictionary.to_pylist(), add_special_tokens=False)]
-        sizes = np.array([len(x) for x in coded], np.int64)
-        flat = np.fromiter((i for x in coded for i in x), np.uint32, int(sizes.sum()))
+    for bounds, words in _slices(column):
+        flat, sizes = _word_ids(words.dictionary, tokenizer)
         index = words.indices.to_numpy()
-        length = sizes[index]
-        ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(length)])
-        place = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[index] - ends[:-1], length)
-        bounds = lists.offsets.to_numpy()
-        yield lo, hi, flat[place], ends[bounds - bounds[0]]
+        yield _gather(flat, sizes, index), np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes[index])])[bounds]
 
 
 def with_token_counts(docs: DataFrame, id_col: str, text_col: str, definition: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """``id_col``, the ``extra`` columns and ``n_tokens`` of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [np.diff(offsets) for _, _, _, offsets in token_ids(batch.column(0), definition)]
+            counts = [np.diff(offsets) for _, offsets in token_ids(batch.column(0), definition)]
             counts = pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
             yield pa.record_batch([*batch.columns[1:], counts], names)
 
