@@ -24,9 +24,11 @@ SKETCH = 64
 # values.  Among the two fifths that are rarest it meets in at least one, but
 # for a chance of about one in a hundred million.
 SHARED = 0.6
-# Members of a list that are compared with each other at first, and rows of
-# each side in a block when the rest of a list is compared.
+# Members of a list that are all compared with each other.  A longer list is
+# first cut into cells of about PROBE members; rows of each side in a block
+# when the rest of it is compared.
 CELL = 8
+PROBE = 3
 BLOCK = 512
 
 
@@ -132,7 +134,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         distinct.join(shared, "id").select("id", "n", "sketch", F.explode(F.slice("shared", F.lit(1), rare)).alias("_"))
         .select("id", "n", "sketch", "_.length", "_.value"), "postings")
 
-    cells = postings.withColumn("cell", F.pmod(F.xxhash64("id", "value"), F.ceil(F.col("length") / CELL)))
+    parts = F.when(F.col("length") <= CELL, 1).otherwise(F.ceil(F.col("length") / PROBE))
+    cells = postings.withColumn("cell", F.pmod(F.xxhash64("id", "value"), parts))
     pairs = staged(
         cells.alias("x").join(cells.alias("y"), (F.col("x.value") == F.col("y.value")) & (F.col("x.cell") == F.col("y.cell"))
                               & (F.col("x.id") < F.col("y.id")) & _plausible("x", "y", percent))
