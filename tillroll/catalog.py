@@ -373,29 +373,34 @@ def _stage(spark, d, name, tables) -> RetailStore:
     return stage_store(spark, {t: _t(spark, d, t) for t in tables}, fresh_dir(spark, name))
 
 
+def _over(spark, d, name, tables) -> RetailStore:
+    """A new store that reads the given tables where they lie."""
+    return RetailStore(spark, fresh_dir(spark, name), {t: _t(spark, d, t) for t in tables})
+
+
 def batch_ingest_transactions(spark: SparkSession, d: str) -> DataFrame:
     store = RetailStore(spark, fresh_dir(spark, "batch_ingest"))
     return J.batch_ingest_transactions(store, _transactions(spark, d), BATCH_RUN_ID)
 
 
 def dim_full_refresh(spark: SparkSession, d: str) -> DataFrame:
-    return J.dim_full_refresh(_stage(spark, d, "dim_full_refresh", ["retail_events", "customer_dim", "product_dim"]))
+    return J.dim_full_refresh(_over(spark, d, "dim_full_refresh", ["retail_events"]))
 
 
 def mart_refresh(spark: SparkSession, d: str) -> DataFrame:
-    return J.mart_refresh(_stage(spark, d, "mart_refresh", ["retail_events", "customer_dim", "product_dim"]))
+    return J.mart_refresh(_over(spark, d, "mart_refresh", ["retail_events"]))
 
 
 def daily_refresh(spark: SparkSession, d: str, day=DEFAULT_DAY) -> DataFrame:
-    return J.daily_refresh(_stage(spark, d, "daily_refresh", ["retail_events", "customer_dim", "product_dim"]), day)
+    return J.daily_refresh(_over(spark, d, "daily_refresh", ["retail_events"]), day)
 
 
 def mart_day_replace(spark: SparkSession, d: str, first_day=DEFAULT_DAY, end_day="2026-03-03") -> DataFrame:
-    return J.mart_day_replace(_stage(spark, d, "mart_day_replace", ["retail_events"]), first_day, end_day)
+    return J.mart_day_replace(_over(spark, d, "mart_day_replace", ["retail_events"]), first_day, end_day)
 
 
 def mart_touched_days_refresh(spark: SparkSession, d: str, run_id=DEFAULT_RUN) -> DataFrame:
-    store = _stage(spark, d, "mart_touched_days", ["retail_events", "customer_dim", "product_dim"])
+    store = _over(spark, d, "mart_touched_days", ["retail_events", "customer_dim", "product_dim"])
     return J.mart_touched_days_refresh(store, run_id)
 
 

@@ -17,12 +17,12 @@ __all__ = [
 
 # Landed invoice date layouts, tried in this order on the exact text:
 # M/d/yyyy H:mm, M/d/yyyy H:mm:ss, M/d/yy H:mm (year 2000 + yy), yyyy-MM-dd HH:mm:ss.
-_MDY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-_MDY_HMS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
-_MDYY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
-_ISO_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_MDY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
+_MDY_HMS = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})\z"
+_MDYY_HM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
+_ISO_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 # Topic time text: yyyy-MM-ddTHH:mm:ss.
-_ISO_T = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_ISO_T = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:
@@ -64,28 +64,28 @@ def parse_iso_time(text: Column) -> Column:
 
 def coerce_quantity(text: Column) -> Column:
     """Signed integer text within int range to int, else null."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def coerce_price(text: Column) -> Column:
     """Decimal text to decimal(10,2), rounded half up; null when unreadable or too large."""
-    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), text.try_cast(PRICE))
+    return F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), text.try_cast(PRICE))
 
 
 def coerce_customer_id(text: Column) -> Column:
     """Whole-number text, optionally with a '.0' fraction, to its digits without leading zeros."""
-    digits = F.regexp_extract(text, r"^([0-9]+)(\.0)?$", 1)
-    return F.when(text.rlike(r"^[0-9]+(\.0)?$"), F.regexp_replace(digits, r"^0+(?=[0-9])", ""))
+    digits = F.regexp_extract(text, r"^([0-9]+)(\.0)?\z", 1)
+    return F.when(text.rlike(r"^[0-9]+(\.0)?\z"), F.regexp_replace(digits, r"^0+(?=[0-9])", ""))
 
 
 def split_code(code: Column) -> Column:
     """Product code: an all-digit code unchanged, otherwise without its last character."""
-    return F.when(code.rlike(r"^[0-9]+$"), code).otherwise(F.substring(code, F.lit(1), F.length(code) - 1))
+    return F.when(code.rlike(r"^[0-9]+\z"), code).otherwise(F.substring(code, F.lit(1), F.length(code) - 1))
 
 
 def split_category(code: Column) -> Column:
     """Category: 'ETC' for an all-digit code, otherwise the code's last character."""
-    return F.when(code.rlike(r"^[0-9]+$"), F.lit(PLAIN_CATEGORY)).otherwise(F.right(code, F.lit(1)))
+    return F.when(code.rlike(r"^[0-9]+\z"), F.lit(PLAIN_CATEGORY)).otherwise(F.right(code, F.lit(1)))
 
 
 def classify_event(invoice_no: Column) -> Column:

@@ -29,10 +29,10 @@ def parse_descriptions(raw: DataFrame) -> DataFrame:
     of_n = F.regexp_extract("_t", r"(?:SET|PACK|BOX) OF ([0-9]+)", 1)
     dozen = F.when(F.col("_t").rlike("(½|HALF) DOZEN"), F.lit(_DOZEN["½ DOZEN"])).when(
         F.col("_t").rlike(r"\bDOZEN\b"), F.lit(_DOZEN["DOZEN"]))
-    pack = F.coalesce(F.when(of_n != "", of_n.cast("int")), dozen, F.lit(1))
+    pack = F.coalesce(F.when(of_n != "", of_n.try_cast("int")), dozen, F.lit(1))
     colour_re = r"\b(" + "|".join(COLOURS) + r")\b"
     colour = F.regexp_extract("_t", colour_re, 1)
-    kind = F.regexp_extract("_t", r"([A-Z]+)[^A-Z]*$", 1)
+    kind = F.regexp_extract("_t", r"(\p{L}+)\P{L}*\z", 1)
     return pairs.select(
         "stock_code", "description",
         pack.alias("pack_size"),

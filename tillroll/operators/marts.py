@@ -199,23 +199,23 @@ def mart_reconciliation(daily: DataFrame, product: DataFrame) -> DataFrame:
     )
 
 
-# Relative standard deviation asked of the HyperLogLog++ sketches; results are
-# checked against a 5 % bound.
-APPROX_RSD = 0.01
+# Registers of the HyperLogLog sketches, as a power of two: about 0.8 % error.
+# Small sets are kept as a list of long hashes, so their counts are exact.
+APPROX_REGISTERS = 14
 
 
 def approx_daily_buyers(base: DataFrame) -> DataFrame:
-    """Approximate distinct known customers ordering on each day (HyperLogLog++)."""
+    """Approximate distinct known customers ordering on each day (HyperLogLog)."""
     orders = base.where(_is(ORDER) & F.col("customer_id").isNotNull())
     return orders.groupBy(F.col("invoice_date").alias("order_date")).agg(
-        F.approx_count_distinct("customer_id", APPROX_RSD).cast("double").alias("approx_customer_cnt")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", APPROX_REGISTERS)).cast("double").alias("approx_customer_cnt")
     )
 
 
 def approx_country_buyers(purchases: DataFrame) -> DataFrame:
-    """Approximate distinct ordering customers per country (HyperLogLog++)."""
+    """Approximate distinct ordering customers per country (HyperLogLog)."""
     return purchases.groupBy("country").agg(
-        F.approx_count_distinct("customer_id", APPROX_RSD).cast("double").alias("approx_customer_cnt")
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", APPROX_REGISTERS)).cast("double").alias("approx_customer_cnt")
     )
 
 

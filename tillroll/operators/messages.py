@@ -42,7 +42,12 @@ def decode_fields(records: DataFrame) -> DataFrame:
     up from its decimal text).  A bad field nulls only itself.
     """
     text = F.col("msg_value").cast("string")
-    v = F.try_parse_json(text)
+    # The parser ignores what follows a value, so the text is read inside
+    # brackets; one that closes the bracket itself must also fit in braces.
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    braced = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.variant_get(listed, "$[1]", "variant").isNull() & (~text.rlike(r"\}\s*\]") | braced.isNotNull())
+    v = F.when(alone, F.variant_get(listed, "$[0]", "variant"))
     obj = F.when(v.isNotNull() & F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), v)
     parsed = records.select(
         "msg_partition", "msg_offset", "msg_timestamp", "msg_value",

@@ -204,6 +204,11 @@ def _interval_days(raw: DataFrame, start, end) -> DataFrame:
     return raw.where(in_interval(F.col("invoice_timestamp"), start, end)).select("invoice_date").distinct()
 
 
+def _on_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of the given ``invoice_date`` partitions, the null partition included."""
+    return rows.join(days.withColumnRenamed("invoice_date", "_p"), rows["invoice_date"].eqNullSafe(F.col("_p")), "left_semi")
+
+
 def _delete_interval(store: RetailStore, start, end, insert: DataFrame | None = None) -> None:
     """Delete order lines by header time, then headers and raw rows in [start, end)."""
     headers = store.stored("order_headers")
@@ -213,12 +218,11 @@ def _delete_interval(store: RetailStore, start, end, insert: DataFrame | None =
     lines = store.stored("order_lines")
     line_days = lines.join(doomed, "invoice_no", "left_semi").select("invoice_date").distinct()
     line_days = reliable_checkpoint(line_days)
-    line_rows = lines.join(line_days.withColumnRenamed("invoice_date", "_p"),
-                           lines["invoice_date"].eqNullSafe(F.col("_p")), "left_semi")
+    line_rows = _on_days(lines, line_days)
     store.replace("order_lines", line_rows.join(doomed, "invoice_no", "left_anti"), line_days)
 
     head_days = reliable_checkpoint(_interval_days(headers, start, end))
-    head_rows = headers.join(head_days, "invoice_date", "left_semi")
+    head_rows = _on_days(headers, head_days)
     keep = ~F.coalesce(in_interval(F.col("invoice_timestamp"), start, end), F.lit(False))
     store.replace("order_headers", head_rows.where(keep), head_days)
 
@@ -227,7 +231,7 @@ def _delete_interval(store: RetailStore, start, end, insert: DataFrame | None =
     if insert is not None:
         raw_days = raw_days.unionByName(insert.select("invoice_date")).distinct()
     raw_days = reliable_checkpoint(raw_days)
-    raw_rows = raw.join(raw_days, "invoice_date", "left_semi").where(keep)
+    raw_rows = _on_days(raw, raw_days).where(keep)
     if insert is not None:
         raw_rows = raw_rows.unionByName(insert.select(*raw.columns))
     store.replace("retail_events", raw_rows, raw_days)

@@ -29,9 +29,10 @@ from tillroll.schemas import (
     LINE_COLUMNS,
     PRODUCT_COLUMNS,
     RAW_COLUMNS,
+    STORED_SCHEMAS,
     TABLE_SCHEMAS,
 )
-from tillroll.sources.tables import replace_partitions
+from tillroll.sources.tables import clustered, replace_partitions
 
 ARRIVAL = ["msg_timestamp", "msg_partition", "msg_offset"]
 
@@ -70,38 +71,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-# Writers per partition value: rows of one day are spread over this many
-# tasks by a content hash, so a hot day never lands in a single task while
-# a day still gets only a few files.
-WRITERS_PER_PARTITION = 4
-
-
-def clustered(df: DataFrame, part: str) -> DataFrame:
-    """Shuffle rows so that each task writes few partition folders.
-
-    The salt is a hash of the row's content, so a retried task sees the same
-    rows (no random salt).
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(WRITERS_PER_PARTITION))
-    return df.repartition(F.col(part), salt)
-
-
 class RetailStore:
     """Named tables below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None):
+        """``given`` holds tables that are read from elsewhere until the store has its own."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.given = given or {}
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
-        return _exists(self.spark, self.path(name))
+        return name in self.given or _exists(self.spark, self.path(name))
 
     def stored(self, name: str) -> DataFrame:
         """A table with all stored columns (partition and arrival columns included)."""
-        return self.spark.read.parquet(self.path(name))
+        if name in self.given and not _exists(self.spark, self.path(name)):
+            return self.given[name]
+        return self.spark.read.schema(STORED_SCHEMAS[name]).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared columns, in declared order."""

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     BinaryType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -128,3 +129,27 @@ TABLE_SCHEMAS = {
     "customer_dim": CUSTOMER_DIM,
     "product_dim": PRODUCT_DIM,
 }
+
+ARRIVAL_FIELDS = _struct(("msg_timestamp", TimestampType()), ("msg_partition", IntegerType()), ("msg_offset", LongType()))
+_AMOUNTS = _struct(("order_sales_amount", AMOUNT), ("cancel_sales_amount", AMOUNT),
+                   ("order_rate", DoubleType()), ("cancel_rate", DoubleType()))
+_COUNTS = _struct(("total_event_cnt", LongType()), ("order_cnt", LongType()), ("cancel_cnt", LongType()))
+
+# Tables as a store keeps them, with their partition and arrival columns.
+# Declared, so that a table without rows, and so without files, can be read.
+STORED_SCHEMAS = {
+    "retail_events": StructType([*RAW_EVENTS, *ARRIVAL_FIELDS]),
+    "order_headers": ORDER_HEADERS,
+    "order_lines": StructType([*ORDER_LINES, StructField("invoice_date", DateType())]),
+    "customer_dim": CUSTOMER_DIM,
+    "product_dim": PRODUCT_DIM,
+    "markers": StructType([StructField("invoice_no", StringType()), *ARRIVAL_FIELDS]),
+    "dead_letters": _struct(("msg_partition", IntegerType()), ("msg_offset", LongType()),
+                            ("payload", StringType()), ("reason", StringType())),
+    "mart_daily_orders": StructType([StructField("order_date", DateType()), *_COUNTS,
+                                     StructField("total_sales_amount", AMOUNT), *_AMOUNTS]),
+    "mart_product_sales": StructType([StructField("stock_code", StringType()), StructField("order_date", DateType()),
+                                      StructField("category", StringType()), *_COUNTS, *_AMOUNTS]),
+    "mart_customer_repeat": _struct(("order_date", DateType()), ("total_customer_cnt", LongType()),
+                                    ("repeat_customer_cnt", LongType()), ("repeat_customer_rate", DoubleType())),
+}

@@ -43,6 +43,11 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     writer.parquet(path)
 
 
+def clustered(df: DataFrame, part: str) -> DataFrame:
+    """Bring the rows of a partition value together; large ones are split over tasks by their size."""
+    return df.hint("rebalance", F.col(part))
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str,
                        touched: DataFrame) -> None:
     """Replace exactly the ``touched`` partitions of a table with the rows of ``df``.
@@ -55,18 +60,12 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     partitions are not read or written.
     """
     staged = reliable_checkpoint(df)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in staged.columns]), F.lit(4))
-    try:
-        (staged.repartition(F.col(partition_col), salt)
-         .write.mode("overwrite").partitionBy(partition_col).parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (clustered(staged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
     # Touched partitions that are now empty: a bounded list of partition values.
     emptied = (
         touched.select(partition_col).distinct()
-        .join(staged.select(partition_col).distinct(), partition_col, "left_anti")
+        .join(staged.select(F.col(partition_col).alias("_p")).distinct(), F.col(partition_col).eqNullSafe(F.col("_p")), "left_anti")
         .collect()
     )
     empty = staged.drop(partition_col).limit(0)
