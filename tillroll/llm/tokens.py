@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrow_text import slices, text_bytes
 
 SLICE_BYTES = 16 << 20
+# Word pieces whose ids a worker remembers: about 100 MB.
+MOST_KNOWN = 500_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -30,10 +32,21 @@ def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition)
+    return Tokenizer.from_str(definition), {}
 
 
-def _word_ids(words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def _piece_ids(pieces: list[str], definition: str) -> list[list[int]]:
+    """Ids of distinct word pieces; the worker encodes those it has not met lately."""
+    tokenizer, known = _tokenizer(definition)
+    new = [piece for piece in pieces if piece not in known]
+    if len(known) + len(new) > MOST_KNOWN:
+        known.clear()
+        new = pieces
+    known.update(zip(new, (x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+    return [known[piece] for piece in pieces]
+
+
+def _word_ids(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each word, joined, and the number of ids of each word.
 
     The tokenizer lower-cases, and starts anew at punctuation after a letter
@@ -45,7 +58,7 @@ def _word_ids(words: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     core = pc.if_else(plain, pc.ascii_rtrim(low, characters=string.punctuation), low)
     tail = pc.if_else(plain, pc.replace_substring_regex(low, r"^(?s:.*?)([!-/:-@\[-`{-~]*)$", r"\1"), "")
     pieces = pa.concat_arrays([core, tail]).dictionary_encode()
-    coded = [x.ids for x in tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)]
+    coded = _piece_ids(pieces.dictionary.to_pylist(), definition)
     sizes = np.fromiter(map(len, coded), np.int64, len(coded))
     flat = np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum()))
     order = pieces.indices.to_numpy().reshape(2, -1).T.reshape(-1)
@@ -75,9 +88,8 @@ def token_ids(column: pa.Array, definition: str) -> Iterator[tuple[np.ndarray, n
     The tokenizer splits at white space and drops it, so a text's ids are the
     ids of its words in a row: each distinct word of a slice is encoded once.
     """
-    tokenizer = _tokenizer(definition)
     for bounds, words in _slices(column):
-        flat, sizes = _word_ids(words.dictionary, tokenizer)
+        flat, sizes = _word_ids(words.dictionary, definition)
         index = words.indices.to_numpy()
         yield _gather(flat, sizes, index), np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes[index])])[bounds]
 
