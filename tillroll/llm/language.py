@@ -28,7 +28,7 @@ _LOWER[65:91] += 32
 def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed groups of three bytes, and the offsets of each text's groups."""
     data, offsets = text_bytes(column)
-    for lo, hi in slices(offsets, 4 << 20):
+    for lo, hi in slices(offsets, 1 << 19):
         part = offsets[lo: hi + 1] - offsets[lo]
         low = _LOWER[data[offsets[lo]: offsets[hi]]]
         code = ((low[:-2] << 16 | low[1:-1] << 8 | low[2:]) * np.uint32(2654435761) >> np.uint32(16)) if len(low) > 2 \

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrow_text import slices, text_bytes
 
-SLICE_BYTES = 16 << 20
-# Word pieces whose ids a worker remembers: about 100 MB.
-MOST_KNOWN = 500_000
+SLICE_BYTES = 4 << 20
+# Word pieces whose ids a worker remembers: about 40 MB.
+MOST_KNOWN = 200_000
 
 
 def tokenizer_json(path: str | None = None) -> str:
