@@ -144,9 +144,9 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     run = F.shiftright("id", 10)
     firsts = rows.groupBy(run.alias("run")).agg(F.min("id").alias("id"))
-    smallest = firsts.agg(F.min("run").alias("smallest"))
+    smallest = F.lit(firsts.agg(F.min("run")).first()[0]).cast("long")
     after = _next_keys(firsts.select(F.col("run").alias("key"))).toDF("before", "run")
-    after = after.join(F.broadcast(smallest)).select("before", F.coalesce("run", "smallest").alias("run"))
+    after = after.select("before", F.coalesce("run", smallest).alias("run"))
     # The first row of each run also ends the run before it.
     guests = rows_with_keys(rows, firsts, "id").withColumn("run", run).join(after, "run").select(
         F.col("before").alias("run"), F.lit(True).alias("guest"), "id", "text")
