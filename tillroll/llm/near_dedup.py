@@ -146,11 +146,9 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.min("a"), F.min_by("a", F.xxhash64("a", "b")), F.max_by("a", F.xxhash64("a", "b")))).alias("a"))
     links = _confirmed(texts, few.select(F.explode("a").alias("a"), "b"), width, percent)
     groups = staged(components(links), "groups")
-    links = links.unionByName(_confirmed(texts, _apart(pairs, groups), width, percent))
-    groups = staged(components(links), "groups")
-
-    links = links.unionByName(_links_outside(texts, postings.where(F.col("length") > CELL), groups, width, percent))
-    groups = components(links)
+    groups = staged(_joined(groups, _confirmed(texts, _apart(pairs, groups), width, percent)), "groups")
+    long = postings.where(F.col("length") > CELL)
+    groups = _joined(groups, _links_outside(texts, long, groups, width, percent))
 
     component = F.coalesce("component", "node")
     return nodes.join(groups.withColumnRenamed("id", "node"), "node", "left").select(
@@ -158,6 +156,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         (component == F.col("id")).alias("kept"))
 
 
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after more links.  Each group counts as a star, so few passes are left."""
+    return components(groups.select(F.col("component").alias("a"), F.col("id").alias("b")).unionByName(links))
+
+
 def _links_outside(texts: DataFrame, postings: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the groups that meet in a list.
 
