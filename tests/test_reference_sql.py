@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tillroll import catalog as C
+from tillroll.operators import buyers as B
 from tillroll.operators import dimensions as D
 from tillroll.operators import marts as M
 from tillroll.operators import orders as O
@@ -48,6 +49,10 @@ CASES = {
     "mart_customer_repeat": (C.mart_customer_repeat, M.MART_CUSTOMER_REPEAT_SQL),
     "customer_repeat_cumulative": (C.customer_repeat_cumulative, M.CUSTOMER_REPEAT_CUMULATIVE_SQL),
     "customer_product_repeat": (C.customer_product_repeat, M.CUSTOMER_PRODUCT_REPEAT_SQL),
+    "daily_country_sales": (C.daily_country_sales, B.DAILY_COUNTRY_SALES_SQL),
+    "customer_cohort_retention": (C.customer_cohort_retention, B.CUSTOMER_COHORT_RETENTION_SQL),
+    "cancel_order_match": (C.cancel_order_match, B.CANCEL_ORDER_MATCH_SQL),
+    "order_tables_rebuild": (C.order_tables_rebuild, O.ORDER_TABLES_REBUILD_SQL),
     "peak_hours": (C.peak_hours, M.PEAK_HOURS_SQL),
     "mart_reconciliation": (C.mart_reconciliation, M.MART_RECONCILIATION_SQL),
 }

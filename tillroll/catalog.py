@@ -24,6 +24,7 @@ from tillroll.config import (
     fresh_dir,
 )
 from tillroll.functions import in_interval
+from tillroll.operators import buyers as B
 from tillroll.operators import dimensions as D
 from tillroll.operators import marts as M
 from tillroll.operators import messages as Mg
@@ -81,7 +82,10 @@ def line_events(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rejected_transactions(spark: SparkSession, d: str) -> DataFrame:
-    return T.rejected_transactions(_transactions(spark, d))
+    """Write the lines that cannot become events to a quarantine table, and return it."""
+    store = RetailStore(spark, fresh_dir(spark, "rejected_transactions"))
+    store.overwrite("rejected_lines", T.rejected_transactions(_transactions(spark, d)))
+    return store.read("rejected_lines")
 
 
 def stock_code_variants(spark: SparkSession, d: str) -> DataFrame:
@@ -157,7 +161,10 @@ def decode_messages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, d: str) -> DataFrame:
-    return Mg.rejected_records(_records(spark, d))
+    """Write the records that are neither lines nor markers to a dead-letter table, and return it."""
+    store = RetailStore(spark, fresh_dir(spark, "rejected_records"))
+    store.overwrite("dead_letters", Mg.rejected_records(_records(spark, d)))
+    return store.read("dead_letters")
 
 
 def raw_events(spark: SparkSession, d: str) -> DataFrame:
@@ -183,9 +190,9 @@ def completed_invoices(spark: SparkSession, d: str) -> DataFrame:
 def event_stream_source(spark: SparkSession, d: str) -> DataFrame:
     """Drain the exported topic as a stream from the earliest records into a table."""
     export = fresh_dir(spark, "topic_export")
-    export_topic(_records(spark, d), export, REPLAY_BATCHES)
+    files = export_topic(_records(spark, d), export, REPLAY_BATCHES)
     out, ckpt = fresh_dir(spark, "event_stream_source"), fresh_dir(spark, "event_stream_source_ckpt")
-    query = (read_export_stream(spark, export).writeStream.format("parquet")
+    query = (read_export_stream(spark, export, files).writeStream.format("parquet")
              .option("path", out).option("checkpointLocation", ckpt).trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.parquet(out).dropDuplicates(["msg_partition", "msg_offset"])
@@ -195,14 +202,14 @@ def event_stream_source(spark: SparkSession, d: str) -> DataFrame:
 
 def _stream_store(spark, d, interrupted: bool = False) -> RetailStore:
     export = fresh_dir(spark, "topic_export")
-    export_topic(_records(spark, d), export, REPLAY_BATCHES)
+    files = export_topic(_records(spark, d), export, REPLAY_BATCHES)
     store = RetailStore(spark, fresh_dir(spark, "stream_store"))
     ckpt = fresh_dir(spark, "stream_checkpoint")
     if interrupted:
-        S.run_with_interruption(spark, lambda: read_export_stream(spark, export), store, ckpt,
+        S.run_with_interruption(spark, lambda: read_export_stream(spark, export, files), store, ckpt,
                                 STREAM_RUN_ID, stop_batch=REPLAY_BATCHES // 2, stop_stage="raw_written")
     else:
-        S.run_ingest(read_export_stream(spark, export), store, ckpt, STREAM_RUN_ID)
+        S.run_ingest(read_export_stream(spark, export, files), store, ckpt, STREAM_RUN_ID)
     return store
 
 
@@ -218,6 +225,11 @@ def stream_resume(spark: SparkSession, d: str) -> DataFrame:
     return _stream_store(spark, d, interrupted=True).read("retail_events")
 
 
+def stream_dead_letters(spark: SparkSession, d: str) -> DataFrame:
+    """The dead-letter table as the stream stored it."""
+    return _stream_store(spark, d).read("dead_letters")
+
+
 def stream_late_lines(spark: SparkSession, d: str) -> DataFrame:
     return S.stream_late_lines(_stream_store(spark, d))
 
@@ -367,6 +379,18 @@ def approx_country_buyers(spark: SparkSession, d: str) -> DataFrame:
     return M.approx_country_buyers(R.purchase_filter(_raw(spark, d), "customer_id"))
 
 
+def daily_country_sales(spark: SparkSession, d: str) -> DataFrame:
+    return B.daily_country_sales(_raw(spark, d))
+
+
+def customer_cohort_retention(spark: SparkSession, d: str) -> DataFrame:
+    return B.customer_cohort_retention(_base(spark, d))
+
+
+def cancel_order_match(spark: SparkSession, d: str) -> DataFrame:
+    return B.cancel_order_match(_raw(spark, d))
+
+
 # ---------------------------------------------------------------- jobs that write
 
 def _stage(spark, d, name, tables) -> RetailStore:
@@ -383,6 +407,14 @@ def batch_ingest_transactions(spark: SparkSession, d: str) -> DataFrame:
     return J.batch_ingest_transactions(store, _transactions(spark, d), BATCH_RUN_ID)
 
 
+def initial_load(spark: SparkSession, d: str) -> DataFrame:
+    return J.initial_load(RetailStore(spark, fresh_dir(spark, "initial_load")), _transactions(spark, d), BATCH_RUN_ID)
+
+
+def order_tables_rebuild(spark: SparkSession, d: str) -> DataFrame:
+    return J.order_tables_rebuild(_over(spark, d, "order_rebuild", ["retail_events", "order_headers"]))
+
+
 def dim_full_refresh(spark: SparkSession, d: str) -> DataFrame:
     return J.dim_full_refresh(_over(spark, d, "dim_full_refresh", ["retail_events"]))
 

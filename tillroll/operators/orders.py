@@ -165,3 +165,13 @@ FROM retail_events r
 WHERE r.invoice_no IN (SELECT invoice_no FROM order_headers)
   AND NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.invoice_no = r.invoice_no AND l.event_id = r.event_id)
 """
+
+ORDER_TABLES_REBUILD_SQL = f"""
+WITH first_headers AS ({ORDER_INFO_SQL}),
+lines AS (SELECT DISTINCT ON (event_id) event_id, invoice_no FROM retail_events
+          ORDER BY event_id, invoice_timestamp NULLS LAST, seq NULLS LAST, ingested_at NULLS LAST),
+counts AS (SELECT invoice_no, count(*) AS line_cnt FROM lines GROUP BY invoice_no)
+SELECT h.*, coalesce(line_cnt, 0) AS line_cnt
+FROM first_headers h LEFT JOIN counts USING (invoice_no)
+WHERE invoice_no IN (SELECT invoice_no FROM order_headers)
+"""

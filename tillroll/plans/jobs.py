@@ -16,7 +16,7 @@ from tillroll.operators import dimensions as D
 from tillroll.operators import marts as M
 from tillroll.operators import orders as O
 from tillroll.operators import raw as R
-from tillroll.operators.transactions import line_events
+from tillroll.operators.transactions import line_events, rejected_transactions
 from tillroll.plans.store import RetailStore
 from tillroll.schemas import LINE_COLUMNS, RAW_COLUMNS
 
@@ -55,6 +55,25 @@ def batch_ingest_transactions(store: RetailStore, transactions: DataFrame, run_i
     return store.read("retail_events")
 
 
+def initial_load(store: RetailStore, transactions: DataFrame, run_id: str, ingested_at=None) -> DataFrame:
+    """Fill all tables of a store from landed lines; whatever it held is replaced.
+
+    Every invoice counts as completed.  Lines that cannot be loaded go to the
+    quarantine table ``rejected_lines``.  Returns the daily totals of the marts.
+    """
+    store.overwrite("rejected_lines", rejected_transactions(transactions))
+    store.overwrite("retail_events", ingest_candidates(transactions, run_id, ingested_at=ingested_at))
+    headers, lines = _order_rows(store.read("retail_events").where(F.col("invoice_no").isNotNull()), dedup_lines=False)
+    store.overwrite("order_lines", lines)
+    store.overwrite("order_headers", headers)
+    mart_refresh(store)
+    repeat = store.read("mart_customer_repeat").select("order_date", "total_customer_cnt", "repeat_customer_cnt")
+    return (
+        store.read("mart_daily_orders").select("order_date", "order_cnt", "cancel_cnt", "total_sales_amount")
+        .join(repeat, "order_date", "left").fillna(0, ["total_customer_cnt", "repeat_customer_cnt"])
+    )
+
+
 # ---------------------------------------------------------------- dimensions and marts
 
 def dim_full_refresh(store: RetailStore) -> DataFrame:
@@ -197,6 +216,22 @@ def order_tables_merge(store: RetailStore, run_id: str) -> DataFrame:
     return store.read("order_headers")
 
 
+def order_tables_rebuild(store: RetailStore) -> DataFrame:
+    """Replace both order tables by a rebuild from raw for all invoices that have a header.
+
+    Repeated headers and lines and lines without a header disappear; lines
+    that came late are added.  Returns the new headers with their line counts.
+    """
+    raw = store.read("retail_events")
+    invoices = reliable_checkpoint(store.read("order_headers").select("invoice_no").distinct())
+    headers = reliable_checkpoint(O.order_info(raw.join(invoices, "invoice_no", "left_semi")))
+    lines = R.dedup_events(raw).select(*LINE_COLUMNS).join(headers.select("invoice_no", "invoice_date"), "invoice_no")
+    store.overwrite("order_lines", lines)
+    store.overwrite("order_headers", headers)
+    counts = store.read("order_lines").groupBy("invoice_no").agg(F.count(F.lit(1)).alias("line_cnt"))
+    return store.read("order_headers").join(counts, "invoice_no", "left").fillna(0, ["line_cnt"])
+
+
 # ---------------------------------------------------------------- interval maintenance
 
 def _interval_days(raw: DataFrame, start, end) -> DataFrame:

@@ -143,6 +143,7 @@ STORED_SCHEMAS = {
     "order_lines": StructType([*ORDER_LINES, StructField("invoice_date", DateType())]),
     "customer_dim": CUSTOMER_DIM,
     "product_dim": PRODUCT_DIM,
+    "rejected_lines": _struct(("seq", LongType()), ("reason", StringType())),
     "markers": StructType([StructField("invoice_no", StringType()), *ARRIVAL_FIELDS]),
     "dead_letters": _struct(("msg_partition", IntegerType()), ("msg_offset", LongType()),
                             ("payload", StringType()), ("reason", StringType())),

@@ -3,7 +3,7 @@
 With the Kafka connector on the classpath, the topic is read and written
 through ``format("kafka")``.  Without it, an exported topic (one row per
 record: partition, offset, key, value, broker time) is replayed from a
-folder of Parquet files, one micro-batch per file, in arrival order.
+folder of Parquet files, one slice of the arrival order per micro-batch.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from tillroll.schemas import TOPIC_RECORDS
 
 ARRIVAL_ORDER = ["msg_timestamp", "msg_partition", "msg_offset"]
 
+# Records that one task writes to one file of an exported topic.
+RECORDS_PER_FILE = 500_000
+
 
 def read_kafka_stream(spark: SparkSession, options: dict) -> DataFrame:
     """Subscribe from the earliest offsets; columns renamed to the topic record schema."""
@@ -40,38 +43,41 @@ def read_export_stream(spark: SparkSession, folder: str, files_per_trigger: int
 
 
 def export_topic(records: DataFrame, folder: str, batches: int) -> int:
-    """Write topic records to ``folder`` as ``batches`` files in arrival order.
+    """Write topic records to ``folder`` as ``batches`` slices of the arrival order.
 
     Whole copies of a record (same partition and offset) are written once.
-    Each file holds a contiguous slice of the arrival order, and files are
-    written one after another, so a file never holds a record that arrived
-    before one of an earlier file.  Returns the number of records written.
+    Slices are written one after another, each by as many tasks as its size
+    needs.  Returns the number of files of a slice; a stream that takes so
+    many files per trigger reads one slice at a time.
     """
     records = distinct_records(records)
     positioned = sequence(records, ARRIVAL_ORDER)
     total = positioned.count()
-    per_file = max(1, -(-total // max(1, batches)))
-    sliced = positioned.withColumn("_slice", F.floor((F.col("position") - 1) / per_file))
-    for i in range(-(-total // per_file) if total else 0):
+    per_slice = max(1, -(-total // max(1, batches)))
+    files = -(-per_slice // RECORDS_PER_FILE)
+    for first in range(0, total, per_slice):
+        place = F.col("position") - 1 - first
         (
-            sliced.where(F.col("_slice") == i).drop("_slice", "position")
-            .orderBy(*ARRIVAL_ORDER).coalesce(1)
+            positioned.where(place.between(0, per_slice - 1))
+            .repartitionById(files, F.floor(place * files / per_slice).cast("int"))
+            .sortWithinPartitions("position").drop("position")
             .write.mode("append").parquet(folder)
         )
-    return total
+    return files
 
 
 def write_keyed_records(log: DataFrame, *, folder: str | None = None, kafka_options: dict | None = None,
-                        partitions: int = 8, extra_columns: tuple[str, ...] = ()) -> None:
+                        partitions: int | None = None, extra_columns: tuple[str, ...] = ()) -> None:
     """Publish ``(position, msg_key, msg_value)`` records keyed by invoice.
 
     Records are hash-partitioned by key and sorted by position within each
     partition, so all records of one key come from one task in replay order.
+    By default the session's shuffle settings give the number of tasks.
     For Kafka the default acknowledgement mode is ``all``; any ``kafka.*``
     option passes through.  A folder sink may also keep ``extra_columns``
     beside each record.
     """
-    keyed = log.repartition(partitions, "msg_key").sortWithinPartitions("position")
+    keyed = log.repartition(*([partitions] if partitions else []), "msg_key").sortWithinPartitions("position")
     if kafka_options is not None:
         opts = {"kafka.acks": "all", **kafka_options}
         (keyed.select(F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value"))
