@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tillroll import catalog as C
+from tillroll.operators import baskets as K
 from tillroll.operators import buyers as B
 from tillroll.operators import dimensions as D
 from tillroll.operators import marts as M
@@ -52,6 +53,7 @@ CASES = {
     "daily_country_sales": (C.daily_country_sales, B.DAILY_COUNTRY_SALES_SQL),
     "customer_cohort_retention": (C.customer_cohort_retention, B.CUSTOMER_COHORT_RETENTION_SQL),
     "cancel_order_match": (C.cancel_order_match, B.CANCEL_ORDER_MATCH_SQL),
+    "product_pairs": (C.product_pairs, K.PRODUCT_PAIRS_SQL),
     "order_tables_rebuild": (C.order_tables_rebuild, O.ORDER_TABLES_REBUILD_SQL),
     "peak_hours": (C.peak_hours, M.PEAK_HOURS_SQL),
     "mart_reconciliation": (C.mart_reconciliation, M.MART_RECONCILIATION_SQL),

@@ -24,6 +24,7 @@ from tillroll.config import (
     fresh_dir,
 )
 from tillroll.functions import in_interval
+from tillroll.operators import baskets as K
 from tillroll.operators import buyers as B
 from tillroll.operators import dimensions as D
 from tillroll.operators import marts as M
@@ -391,6 +392,10 @@ def cancel_order_match(spark: SparkSession, d: str) -> DataFrame:
     return B.cancel_order_match(_raw(spark, d))
 
 
+def product_pairs(spark: SparkSession, d: str) -> DataFrame:
+    return K.product_pairs(_base(spark, d))
+
+
 # ---------------------------------------------------------------- jobs that write
 
 def _stage(spark, d, name, tables) -> RetailStore:

@@ -30,6 +30,15 @@ def product_categories(product_dim: DataFrame) -> DataFrame:
     return product_dim.groupBy("stock_code").agg(F.min("category").alias("category"))
 
 
+def _dealt_anew(dimension: DataFrame) -> DataFrame:
+    """Undo the aggregate's partitioning of a dimension.
+
+    The join with lines then shuffles both sides itself, and only then can
+    Spark split the lines of a hot key over several tasks.
+    """
+    return dimension.hint("rebalance")
+
+
 def customer_order_counts(customer_dim: DataFrame) -> DataFrame:
     """One row per stored customer: its greatest lifetime order count."""
     return customer_dim.groupBy("customer_id").agg(F.max("total_order_count").alias("total_order_count"))
@@ -37,14 +46,14 @@ def customer_order_counts(customer_dim: DataFrame) -> DataFrame:
 
 def product_enrich(base: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Mart input lines with the dimension's category; unknown products keep a null."""
-    return base.join(product_categories(product_dim), "stock_code", "left").select(
+    return base.join(_dealt_anew(product_categories(product_dim)), "stock_code", "left").select(
         *MART_BASE_COLUMNS, "category"
     )
 
 
 def customer_enrich(base: DataFrame, customer_dim: DataFrame) -> DataFrame:
     """Mart input lines of known customers with their lifetime order count."""
-    return base.join(customer_order_counts(customer_dim), "customer_id", "inner").select(
+    return base.join(_dealt_anew(customer_order_counts(customer_dim)), "customer_id", "inner").select(
         *MART_BASE_COLUMNS, "total_order_count"
     )
 
