@@ -6,7 +6,6 @@ import os
 import string
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +15,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrow_text import slices, text_bytes
 
-SLICE_BYTES = 4 << 20
-# Word pieces whose ids a worker remembers: about 40 MB.
-MOST_KNOWN = 200_000
+SLICE_BYTES = 8 << 20
+# Word pieces that are encoded as one text, with a bar between them.
+JOINED = 256
+BAR = "|"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -32,18 +32,37 @@ def _tokenizer(definition: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+    return Tokenizer.from_str(definition)
 
 
-def _piece_ids(pieces: list[str], definition: str) -> list[list[int]]:
-    """Ids of distinct word pieces; the worker encodes those it has not met lately."""
-    tokenizer, known = _tokenizer(definition)
-    new = [piece for piece in pieces if piece not in known]
-    if len(known) + len(new) > MOST_KNOWN:
-        known.clear()
-        new = pieces
-    known.update(zip(new, (x.ids for x in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-    return [known[piece] for piece in pieces]
+def _encoded(texts: pa.Array, definition: str, bar: int) -> np.ndarray:
+    """Ids of all texts in a row, with ``bar`` after each text."""
+    found = _tokenizer(definition).encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return np.concatenate([np.empty(0, np.uint32), *(np.array([*x.ids, bar], np.uint32) for x in found)])
+
+
+def _piece_ids(pieces: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of distinct word pieces in a row, the number of ids of each, and the place of each piece among them.
+
+    Many pieces are encoded as one text, which costs half as much as one call
+    for each.  The bar's own id marks where they end; pieces that hold a bar
+    are encoded alone.
+    """
+    bar, = _tokenizer(definition).encode(BAR, add_special_tokens=False).ids
+    barred = pc.match_substring(pieces, BAR)
+    plain = pieces.filter(pc.invert(barred))
+    starts = pa.array([*range(0, len(plain), JOINED), len(plain)], pa.int32())
+    joined = pc.binary_join(pa.ListArray.from_arrays(starts, plain), pa.scalar(f" {BAR} ", plain.type))
+    ids = _encoded(joined, definition, bar)
+    ends = np.flatnonzero(ids == bar)
+    flat, sizes = [ids[ids != bar]], [np.diff(ends, prepend=-1) - 1]
+    for piece in pieces.filter(barred):
+        own = _encoded(pa.array([piece.as_py()]), definition, bar)[:-1]
+        flat.append(own)
+        sizes.append([len(own)])
+    place = np.empty(len(pieces), np.int64)
+    place[np.argsort(barred.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(pieces))
+    return np.concatenate(flat), np.concatenate(sizes).astype(np.int64), place
 
 
 def _word_ids(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
@@ -58,10 +77,8 @@ def _word_ids(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]
     core = pc.if_else(plain, pc.ascii_rtrim(low, characters=string.punctuation), low)
     tail = pc.if_else(plain, pc.replace_substring_regex(low, r"^(?s:.*?)([!-/:-@\[-`{-~]*)$", r"\1"), "")
     pieces = pa.concat_arrays([core, tail]).dictionary_encode()
-    coded = _piece_ids(pieces.dictionary.to_pylist(), definition)
-    sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-    flat = np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum()))
-    order = pieces.indices.to_numpy().reshape(2, -1).T.reshape(-1)
+    flat, sizes, place = _piece_ids(pieces.dictionary, definition)
+    order = place[pieces.indices.to_numpy()].reshape(2, -1).T.reshape(-1)
     return _gather(flat, sizes, order), sizes[order].reshape(-1, 2).sum(1)
 
 
