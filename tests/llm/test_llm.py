@@ -28,7 +28,8 @@ def _texts():
     pick = random.Random(5)
     words = ["".join(pick.choices("abcdefgh", k=pick.randint(2, 7))) for _ in range(300)]
     base = [pick.choice(words) for _ in range(120)]
-    texts = [None, "", " \n", "one", "One", "two words", "café́ don't <|endoftext|> x_y 12:30!", "a " * 3000]
+    texts = [None, "", " \n", "one", "One", "two words", "café́ don't <|endoftext|> x_y 12:30!", "a " * 3000,
+             "“word”, »word«, नमस्ते, 😀! 10€. 20°, wait…\" İ, क़, ... (a) é!"]
     for edits in [0, 0, 1, 2, 3, 4, 5, 6, 8, 10] * 3:
         own = list(base)
         for _ in range(edits):

@@ -19,6 +19,11 @@ SLICE_BYTES = 8 << 20
 # Word pieces that are encoded as one text, with a bar between them.
 JOINED = 256
 BAR = "|"
+# An ASCII punctuation end after a letter or digit, where the tokenizer starts
+# anew.  After a mark or symbol it does not, nor after the letters left out
+# here, which its normalization ends with a mark.
+MARKED = r"\x{130}\x{958}-\x{95F}\x{9DC}-\x{9DF}\x{A33}-\x{A5E}\x{B5C}\x{B5D}\x{F43}-\x{F69}\x{FB1D}-\x{FB4E}"
+ENDED = rf"(?:[^\P{{L}}{MARKED}]|\p{{N}})[!-/:-@\[-`{{-~]+$"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -69,13 +74,15 @@ def _word_ids(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]
     """Ids of each word, joined, and the number of ids of each word.
 
     The tokenizer lower-cases, and starts anew at punctuation after a letter
-    or digit, so a word and its ASCII punctuation end are encoded apart; that
-    leaves fewer different pieces.  Words that may hold a special token stay whole.
+    or digit, so a word and such an ASCII punctuation end are encoded apart;
+    that leaves fewer different pieces.  All other words stay whole, as do
+    those that may hold a special token.
     """
     plain = pc.invert(pc.match_substring(words, "<|"))
     low = pc.if_else(plain, pc.ascii_lower(words), words)
-    core = pc.if_else(plain, pc.ascii_rtrim(low, characters=string.punctuation), low)
-    tail = pc.if_else(plain, pc.replace_substring_regex(low, r"^(?s:.*?)([!-/:-@\[-`{-~]*)$", r"\1"), "")
+    ended = pc.and_(plain, pc.match_substring_regex(low, ENDED))
+    core = pc.if_else(ended, pc.ascii_rtrim(low, characters=string.punctuation), low)
+    tail = pc.if_else(ended, pc.replace_substring_regex(low, r"^(?s:.*?)([!-/:-@\[-`{-~]*)$", r"\1"), "")
     pieces = pa.concat_arrays([core, tail]).dictionary_encode()
     flat, sizes, place = _piece_ids(pieces.dictionary, definition)
     order = place[pieces.indices.to_numpy()].reshape(2, -1).T.reshape(-1)
