@@ -165,6 +165,16 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert re.fullmatch(r"Card \d{16}", found[4]) and re.fullmatch(r"Госпожа [А-Я][а-я]+ова", found[5])
 
 
+def test_numbers_end_before_the_next_number(spark):
+    # Numbers made up for this test.
+    phones = ["+1 (826) 555-4081", "+33 1 23 45 67 89", "+49 30 1234567", "+44 20 7946 0958", "4432 5073 7903 5540", "4432507379035540"]
+    rows = [f"{p}{after}" for p in phones for after in ("", " 190.137.223.204", " 24 hours")]
+    found = [r.text for r in pseudonymise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), "k").orderBy("doc_id").collect()]
+    for phone, alone, address, hours in zip(phones, found[::3], found[1::3], found[2::3]):
+        assert alone != phone and hours == f"{alone} 24 hours"
+        assert re.fullmatch(re.escape(alone) + r" \d+(\.\d+){3}", address) and "137.223" not in address
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     results = [exact_groups(none), near_groups(none), pack(none, tokenizer_json()), mix(none), section_tokens(none, rank_file()),

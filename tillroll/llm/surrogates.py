@@ -32,7 +32,18 @@ ENDS = {("male", "latin"): "er", ("female", "latin"): "er", ("male", "cyrillic")
 ADDRESS = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
 HOST_NUMBER = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])"
-NUMBER = r"(?<![\p{L}\p{N}])\+?\(?\d(?:[ ()/-]{0,2}\d){8,18}(?![\p{L}\p{N}])"
+# Card and phone numbers by their digit groups.  The last form takes groups of
+# any size, for numbers that fit none of the others.
+COUNTRY = r"\+\d{1,3}[ -]?"
+FORMATS = [
+    r"\d{9,19}", r"\d{4}(?: \d{4}){3}", r"\d{4}(?:-\d{4}){3}", r"\d{4}[ -]\d{6}[ -]\d{5}",
+    rf"(?:{COUNTRY}|1[ -])?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}",
+    rf"(?:{COUNTRY}|[78][ -])(?:\(\d{{3}}\) ?|\d{{3}}[ -])\d{{3}}[ -]\d{{2}}[ -]\d{{2}}",
+    rf"(?:{COUNTRY}(?:\(0\) ?)?|0)\d(?:[ .-]\d{{2}}){{4}}", rf"{COUNTRY}\d{{3}}(?:[ -]\d{{2}}){{3}}", rf"{COUNTRY}\d{{3}}[ -]\d{{3}}[ -]\d{{3}}",
+    rf"(?:{COUNTRY}(?:\(0\) ?)?|0)\d{{2}}[ -]\d{{4}}[ -]\d{{4}}", rf"{COUNTRY}(?:\(0?\d{{1,5}}\)|\d{{1,5}})[ /-]?\d{{5,10}}(?:-\d{{1,5}})?",
+    r"\+?\(?\d(?:[ ()/-]{0,2}\d){8,18}",
+]
+NUMBER = r"(?<![\p{L}\p{N}])(?:" + "|".join(rf"{form}(?![\p{{L}}\p{{N}}]|\.\d)" for form in FORMATS) + ")"
 NAME = (r"(?<![\p{L}\p{N}])(?:" + "|".join(t for own in TITLES.values() for t in own)
         + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?![\p{L}\p{N}])")
 ENTITY = "|".join([ADDRESS, HOST_NUMBER, SECRET, NUMBER, NAME])
