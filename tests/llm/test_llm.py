@@ -165,6 +165,26 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert re.fullmatch(r"Card \d{16}", found[4]) and re.fullmatch(r"Госпожа [А-Я][а-я]+ова", found[5])
 
 
+def test_parts_of_names_keep_their_surrogates(spark):
+    # Names made up for this test.
+    texts = ["Mr Adam Baker met Mr. Baker. Baker left; BAKER, Adam.", "Mr Baker", "Mr McDonald, Mr O'Brien, Mr J. Smith and Smith's dog",
+             "Frau Müller-Schmidt und Schmidt", "Mr John Paul Smith", "Baker street", "Herr Dr. Ludwig van Berg", "Mr John.Smith@mail.example.com",
+             "Госпожа Иванова и Господин Иванов"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in pseudonymise(rows, "secret").orderBy("doc_id").collect()]
+    first, last = re.match(r"Mr (\w+) (\w+) met", found[0]).groups()
+    assert found[:2] == [f"Mr {first} {last} met Mr. {last}. {last} left; {last.upper()}, {first}.", f"Mr {last}"]
+    smith = re.fullmatch(r"Mr \w+, Mr \w+, Mr [A-Z]\. (\w+) and (\w+)'s dog", found[2])
+    assert smith[1] == smith[2] == re.fullmatch(r"Mr \w+ \w+ (\w+)", found[4])[1]
+    hyphened = re.fullmatch(r"Frau \w+-(\w+) und (\w+)", found[3])
+    assert hyphened[1] == hyphened[2] and found[5] == texts[5]
+    assert re.fullmatch(r"Herr Dr\. \w+ van \w+", found[6]) and found[7].endswith("@example.org")
+    woman, man = re.fullmatch(r"Госпожа (\w+) и Господин (\w+)", found[8]).groups()
+    assert woman == man + "а"
+    for name in ["Adam", "Baker", "McDonald", "Brien", "Smith", "Müller", "Schmidt", "John", "Paul", "Ludwig", "Berg", "Иванов"]:
+        assert name not in " ".join(found[:5] + found[6:])
+
+
 def test_numbers_end_before_the_next_number(spark):
     # Numbers made up for this test.
     phones = ["+1 (826) 555-4081", "+33 1 23 45 67 89", "+49 30 1234567", "+44 20 7946 0958", "4432 5073 7903 5540", "4432507379035540"]

@@ -2,11 +2,17 @@
 
 Addresses, phone and card numbers, IP addresses, long hexadecimal secrets and
 names after a title are found by one pattern.  Equal entities get equal
-surrogates in every document, different entities different ones.
+surrogates in every document, different entities different ones.  Each part of
+a name is an entity, and is also replaced where it stands alone in a document
+that has it after a title.
 """
 
 from __future__ import annotations
 
+import hashlib
+import sys
+import unicodedata
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +50,19 @@ FORMATS = [
     r"\+?\(?\d(?:[ ()/-]{0,2}\d){8,18}",
 ]
 NUMBER = r"(?<![\p{L}\p{N}])(?:" + "|".join(rf"{form}(?![\p{{L}}\p{{N}}]|\.\d)" for form in FORMATS) + ")"
-NAME = (r"(?<![\p{L}\p{N}])(?:" + "|".join(t for own in TITLES.values() for t in own)
-        + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?(?![\p{L}\p{N}])")
+# A capitalised word with inner capitals and apostrophes; hyphens join two of them.
+WORD = r"\p{Lu}[\p{L}\p{M}]*(?:['’]\p{Lu}[\p{L}\p{M}]*)*(?![\p{L}\p{N}._%+-]*@)"
+# Lower-case parts of surnames, and degrees, which stay.
+SMALL = r"(?:(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|y|(?:Dr|Prof|Ing)\b\.?) |[dl]['’])*"
+HEAD = r"(?<![\p{L}\p{N}])(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\.? "
+NAME = rf"{HEAD}{SMALL}{WORD}(?:(?:(?<=[ .'’-]\p{{Lu}})\.[ -]?|[ -]){SMALL}{WORD})*"
 ENTITY = "|".join([ADDRESS, HOST_NUMBER, SECRET, NUMBER, NAME])
+# A part of a name: an initial before another part, or a word.
+PART = (r"(?<![\p{L}\p{M}\p{N}])(?:\p{Lu}(?=\.?[ -]?\p{Lu})(?!\p{Lu})|(?!(?:Dr|Prof|Ing)\b)(?!\p{Lu}(?![\p{L}\p{M}'’]))" + WORD + ")")
+ONLY_PART = r"^\p{Lu}[\p{L}\p{M}'’]*$"
+PIECE = "|".join([ADDRESS, HOST_NUMBER, SECRET, NUMBER, PART])
+# Surnames of women that add a letter to those of men.
+FEMININE = "(ов|ев|ёв|ин|ын)а$"
 ATTEMPTS = 64
 
 
@@ -72,17 +88,42 @@ def _same_shape(value: Column, seed: Column) -> Column:
 
 
 def _name(value: Column, seed: Column, attempt: int) -> Column:
-    title, rest = F.regexp_extract(value, r"^(\S+ )", 1), F.regexp_extract(value, r"^\S+ (.*)$", 1)
+    """A part of a name in lower case; ``value`` is its kind and the part."""
     out = F.lit(None).cast("string")
     for (gender, script), given in GIVEN.items():
-        parts = [_pick(SYLLABLES[script], seed, k) for k in range(2 + attempt)]
-        surname = F.concat(F.initcap(F.concat(*parts)), F.lit(ENDS[gender, script]))
-        full = F.when(rest.contains(" "), F.concat(_pick(given, seed, 99), F.lit(" "), surname)).otherwise(surname)
-        fits = F.rtrim(F.translate(title, ".", "")).isin(TITLES[gender]) & (rest.rlike(r"^\p{IsCyrillic}") == F.lit(script == "cyrillic"))
-        out = F.coalesce(out, F.when(fits, F.concat(title, full)))
+        fits = value.rlike(r" \p{IsCyrillic}") == F.lit(script == "cyrillic")
+        more = [_pick(SYLLABLES[script], seed, k) for k in range(2 + attempt)]
+        out = F.coalesce(out, F.when(fits & value.startswith("family "), F.concat(*more, F.lit(ENDS["male", script]))),
+                         F.when(fits & value.startswith(f"{gender} "), F.lower(F.concat(*more[2:], _pick(given, seed, 99)))))
     return out
 
 
+def _initials(key: str) -> tuple[str, str]:
+    """All capital letters, and the letter that each becomes: another order of those of its script."""
+    scripts: dict[str, list[str]] = {}
+    for c in map(chr, range(sys.maxunicode + 1)):
+        if unicodedata.category(c) == "Lu":
+            scripts.setdefault("ascii" if c < "\x80" else unicodedata.name(c).split()[0], []).append(c)
+    dealt = [sorted(own, key=lambda c: hashlib.sha256(f"{key}:{c}".encode()).digest()) for own in scripts.values()]
+    return "".join(map("".join, scripts.values())), "".join(map("".join, dealt))
+
+
+def _name_parts(name: Column) -> Column:
+    """Parts of a titled name that have surrogates: key in the document, entity, and whether a feminine end is added."""
+    woman = name.rlike("^(?:" + "|".join(TITLES["female"]) + r")\b")
+    rest = F.regexp_replace(name, f"^{HEAD}", "")
+    last = F.regexp_extract(rest, r"(?:^|[ .])(?:[dl]['’])?([^ .]*)$", 1)
+
+    def part(word: Column) -> Column:
+        low = F.lower(word)
+        initial = F.concat(F.lit("initial "), word)
+        family = F.concat(F.lit("family "), F.regexp_replace(low, FEMININE, "$1"))
+        given = F.concat(F.when(woman, "female ").otherwise("male "), low)
+        return F.struct(low.alias("key"), F.when(F.length(word) == 1, initial).when(F.array_contains(F.split(last, "-"), word), family).otherwise(given).alias("value"),
+                        (woman & low.rlike(r"^\p{IsCyrillic}")).alias("feminine"))
+    return F.transform(F.regexp_extract_all(rest, F.lit(PART), F.lit(0)), part)
+
+
 def surrogate(value: Column, key: str, attempt: int) -> Column:
     """The surrogate of an entity for a secret ``key``; later attempts give others."""
     seed = F.sha2(F.concat(F.lit(f"{key}:{attempt}:"), value), 256)
@@ -110,7 +151,7 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
     for attempt in range(ATTEMPTS):
         drawn = staged(pending.select("value", surrogate(F.col("value"), key, attempt).alias("surrogate")), "surrogates")
         first = drawn.groupBy("surrogate").agg(F.min("value").alias("value"))
-        free = first.join(entities.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
+        free = first.join(entities.select(F.regexp_replace("value", "^(?:family|female|male) ", "").alias("surrogate")), "surrogate", "left_anti")
         if done is not None:
             free = free.join(done.select("surrogate"), "surrogate", "left_anti")
         free = staged(free.select("value", "surrogate"), "surrogates")
@@ -127,27 +168,46 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     Returns one row per document: ``id_col``, ``text`` and ``n_replaced``.
     ``key`` is secret: without it, surrogates cannot be traced back.  A null
     text stays null, an empty one empty.  Addresses get the domain
-    ``example.org``.  An empty table gives an empty result; other columns are
-    not read.
+    ``example.org``.  A part of a name counts as one replacement, and initials
+    are exchanged by the key.  An empty table gives an empty result; other
+    columns are not read.
 
     Only documents with entities are shuffled, and an entity that occurs in
     many documents is joined, not gathered.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
-    mentions = staged(rows.where(F.col("text").rlike(ENTITY)).select("id", F.explode(found).alias("value")), "mentions")
-    given = assign(staged(mentions.select("value").distinct(), "entities"), key)
+    pieces = F.regexp_extract_all("text", F.lit(PIECE), F.lit(0))
+    whole = F.transform(F.array_distinct(F.filter(pieces, lambda p: ~p.rlike(ONLY_PART))), lambda p: F.struct(
+        p.alias("key"), p.alias("value"), F.lit(False).alias("feminine")))
+    named = F.flatten(F.transform(F.array_distinct(F.regexp_extract_all("text", F.lit(NAME), F.lit(0))), _name_parts))
+    found = rows.where(F.col("text").rlike(ENTITY)).select("id", F.explode(F.concat(whole, named)).alias("part"))
+    # A word that is a given name and a surname in one document has one surrogate there.
+    mentions = staged(found.groupBy("id", F.col("part.key").alias("key")).agg(F.min("part").alias("part")).select("id", "part.*"), "mentions")
+    entities = staged(mentions.select("value").distinct(), "entities")
+    initial = F.col("value").startswith("initial ")
+    letters = F.translate(F.right("value", F.lit(1)), *_initials(key))
+    given = assign(entities.where(~initial), key).unionByName(entities.where(initial).select("value", letters.alias("surrogate")))
+    form = F.concat("surrogate", F.when(F.col("feminine") & F.col("value").startswith("family "), "а").otherwise(""))
     by_document = mentions.join(given, "value").groupBy("id").agg(
-        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("given"))
+        F.map_from_entries(F.collect_list(F.struct("key", form.alias("surrogate")))).alias("given"))
 
     packed = marks(mentions.select(mark_position(F.col("id")).alias("_position")).distinct())
     marked = with_mark(rows, packed, mark_position(F.col("id")), "_near")
     clear = marked.where(~F.col("_near")).select("id", "text", F.lit(0).alias("n_replaced"))
     near = marked.where("_near").join(by_document, "id", "left")
-    between = F.split("text", ENTITY, -1)
-    values = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    replaced = F.array_join(F.zip_with(between, values, lambda part, value: F.concat(
-        part, F.coalesce(F.element_at("given", value), F.lit("")))), "")
+    between = F.split("text", PIECE, -1)
+
+    def looked_up(piece: Column) -> Column:
+        return F.when(piece.rlike(ONLY_PART), F.lower(piece)).otherwise(piece)
+
+    def replacement(piece: Column) -> Column:
+        new = F.element_at("given", looked_up(piece))
+        loud = (F.length(piece) > 1) & (piece == F.upper(piece))
+        return F.coalesce(F.when(~piece.rlike(ONLY_PART), new).when(loud, F.upper(new)).otherwise(F.initcap(new)), piece)
+
+    replaced = F.array_join(F.zip_with(between, F.transform(pieces, replacement), lambda part, new: F.concat(
+        part, F.coalesce(new, F.lit("")))), "")
+    count = F.size(F.filter(pieces, lambda piece: F.map_contains_key("given", looked_up(piece))))
     changed = near.select("id", F.when(F.col("given").isNull(), F.col("text")).otherwise(replaced).alias("text"),
-                          F.when(F.col("given").isNull(), 0).otherwise(F.size(values)).alias("n_replaced"))
+                          F.when(F.col("given").isNull(), 0).otherwise(count).alias("n_replaced"))
     return clear.unionByName(changed).withColumnRenamed("id", id_col)
