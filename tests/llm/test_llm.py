@@ -142,6 +142,11 @@ def test_languages_on_held_out_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("language")).cast("double"))).first()[0] > 0.95
 
 
+def test_rare_languages_have_a_model(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("the cat and the dog").alias("text"), F.when(F.col("id") == 7, "fi").otherwise("en").alias("lang"))
+    assert list(fit(rows, sample=10)) == ["en", "fi"]
+
+
 def test_url_rules(spark):
     urls = {"http://A.Example.net/en/1?x": ("example.net/en/", "allow"), "http://example.net/en": ("net/", "block"),
             "https://x.org/fr/": ("org/fr/", "allow"), "https://x.org/": (None, "allow"), "http://bad.org/a": (None, "block"),

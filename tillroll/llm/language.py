@@ -38,13 +38,15 @@ def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def fit(labelled: DataFrame, label_col: str = "lang", text_col: str = "text", id_col: str = "doc_id",
         sample: int = 5_000) -> dict[str, np.ndarray]:
-    """Log likelihoods of letter groups for each language, from at most ``sample`` labelled rows.
+    """Log likelihoods of letter groups for each language, from about ``sample`` rows of each.
 
-    The rows are those with the smallest hashes of their id, so the choice
-    does not depend on order or partitions.
+    A label with fewer rows is read whole, so each label has a model however
+    rare it is.  Rows are chosen by a hash of their id, so the choice does not
+    depend on order or partitions.
     """
-    rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    chosen = rows.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(sample)
+    rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, label_col, text_col)
+    sizes = rows.groupBy(label_col).count()  # bounded by languages
+    chosen = F.pmod(F.xxhash64(id_col), F.col("count")) < sample
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -61,7 +63,7 @@ def fit(labelled: DataFrame, label_col: str = "lang", text_col: str = "text", id
                                   ["label", "feature", "n"])
 
     counts = (
-        rows.join(F.broadcast(chosen), id_col, "left_semi").select(label_col, text_col)
+        rows.join(F.broadcast(sizes), label_col).where(chosen).select(label_col, text_col)
         .mapInArrow(count, "label string, feature long, n long").groupBy("label", "feature").agg(F.sum("n").alias("n"))
     )
     model: dict[str, np.ndarray] = {}
