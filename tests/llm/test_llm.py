@@ -142,6 +142,17 @@ def test_languages_on_held_out_documents(spark):
     assert found.agg(F.avg((F.col("lang") == F.col("language")).cast("double"))).first()[0] > 0.95
 
 
+def test_other_evidence_decides_when_a_text_says_nothing(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    known = docs.where("doc_id < 500 and length(text) > 200").select("doc_id", "text", "lang", F.col("lang").alias("host"))
+    # Texts and numbers made up for this test.
+    rows = [("A.", "fr", None, "fr"), ("4550 997", "de", None, "de"), ("A.", None, "es", "es"), ("A.", None, None, "und"), ("A.", None, "new", "und"),
+            (" ", "en", "en", "und"), (None, "en", "en", "und"), ("Ελληνικό κείμενο για τον καιρό", "en", "en", "und")]
+    odd = spark.createDataFrame([(10_000 + k, *r[:3]) for k, r in enumerate(rows)], "doc_id long, text string, lang string, host string")
+    found = identify(known.unionByName(odd), fit(known), declared=F.col("lang"), host=F.col("host")).where("doc_id >= 10000").orderBy("doc_id").collect()
+    assert [(r.language, r.accepted) for r in found] == [(r[3], r[3] != "und") for r in rows]
+
+
 def test_rare_languages_have_a_model(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("the cat and the dog").alias("text"), F.when(F.col("id") == 7, "fi").otherwise("en").alias("lang"))
     assert list(fit(rows, sample=10)) == ["en", "fi"]

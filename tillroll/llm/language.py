@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,11 @@ TEMPER = 0.3
 # the wider prior when a narrower one is smoothed.
 TRUST = 0.9
 PRIOR_DOCUMENTS = 10.0
+# Votes of documents without a language of their own: nothing is known of them,
+# their host may decide, or their host or its suffix may.
+NOTHING, BY_HOST, BY_SUFFIX = -3, -2, -1
+# Numbers, keys and signs, which are of no language.
+SIGNS = r"[\p{L}\p{M}]*\d[\p{L}\p{M}\d]*|[^\p{L}\p{M}]+"
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -79,9 +85,11 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray], id_col: str = "doc_i
 
     Returns one row per document: ``id_col``, ``language``, ``probability``
     and ``accepted``.  Evidence that is null or not given counts as neutral.
-    A text that no language explains better than chance, an empty or null one
-    included, is ``und``; it is rejected, as is a best language with a
-    probability below ``least``.  Ties go to the first language by name.  An
+    A text that no language explains better than chance is read again without
+    numbers and signs.  If its letters then say nothing, declaration and host
+    decide.  It is ``und`` if these are missing too, if its letters speak
+    against every language, or if it is empty or null; it is rejected then, as
+    is a best language with a probability below ``least``.  Ties go to the first language by name.  An
     empty table gives an empty result.
 
     A first verdict from text and declaration is counted for each suffix and
@@ -110,24 +118,36 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray], id_col: str = "doc_i
 
 
 def _evidence(table: np.ndarray, names: list[str]):
-    """Log likelihoods from text and declaration, and the language they favour, or -1."""
+    """Log likelihoods from text and declaration, and the language they favour, or what else may decide."""
     place = {name: k for k, name in enumerate(names)}
     other = np.log((1 - TRUST) / max(1, len(names) - 1))
 
+    def scores(texts: pa.Array) -> np.ndarray:
+        sums = [np.zeros((0, len(names)))]
+        for code, part in _features(texts):
+            running = np.concatenate([np.zeros((1, len(names))), np.cumsum(table[code], 0, dtype=np.float64)])
+            starts = np.minimum(part[:-1], len(code))
+            sums.append(running[np.maximum(np.minimum(part[1:] - 2, len(code)), starts)] - running[starts])
+        return np.concatenate(sums) * TEMPER
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [np.zeros((0, len(names)))]
-            for code, part in _features(batch.column(0)):
-                running = np.concatenate([np.zeros((1, len(names))), np.cumsum(table[code], 0, dtype=np.float64)])
-                starts = np.minimum(part[:-1], len(code))
-                sums.append(running[np.maximum(np.minimum(part[1:] - 2, len(code)), starts)] - running[starts])
-            score = np.concatenate(sums) * TEMPER
-            explained = (score > 0).any(1)
+            score = scores(batch.column(0))
+            again = np.flatnonzero(~(score > 0).any(1))
+            texts = pc.utf8_trim_whitespace(batch.column(0).take(pa.array(again)).fill_null(""))
+            score[again] = scores(pc.utf8_trim_whitespace(pc.replace_substring_regex(texts, SIGNS, " ")))
+            best = score.max(1, initial=-np.inf)
+            # Letters speak against a language as strongly as a declaration speaks for it.
+            silent = (best <= 0) & (best > np.log(1 - TRUST) - np.log(TRUST))
+            silent[again] &= pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
+            score[silent] = 0
             said = np.array([place.get(x, -1) for x in batch.column(1).to_pylist()], np.int64)
             rows = np.flatnonzero(said >= 0)
             score[rows] += other
             score[rows, said[rows]] += np.log(TRUST) - other
-            vote = np.where(explained, score.argmax(1) if names else 0, -1)
+            by_suffix, by_host = (pc.not_equal(batch.column(k), "").to_numpy(zero_copy_only=False) for k in (4, 3))
+            other_vote = np.where(silent & by_suffix, BY_SUFFIX, np.where(silent & by_host, BY_HOST, NOTHING))
+            vote = np.where((best > 0) | silent & (said >= 0), score.argmax(1) if names else NOTHING, other_vote)
             yield pa.record_batch([*batch.columns[2:], _lists(score), pa.array(vote)],
                                   [*batch.schema.names[2:], "evidence", "vote"])
     return run
@@ -150,7 +170,7 @@ def _fused(names: list[str], overall: np.ndarray, least: float):
             for counts in (by_suffix - own, by_host - own):
                 prior = (counts + PRIOR_DOCUMENTS * prior) / (counts.sum(1, keepdims=True) + PRIOR_DOCUMENTS)
             total = score + np.log(prior)
-            known = vote >= 0
+            known = (vote >= 0) | (vote >= BY_HOST) & by_host.any(1) | (vote == BY_SUFFIX) & by_suffix.any(1)
             best = total.argmax(1) if names else vote
             sure = np.where(known, 1 / np.exp(total - total.max(1, initial=-np.inf, keepdims=True)).sum(1), 0.0) \
                 if names else np.zeros(batch.num_rows)
