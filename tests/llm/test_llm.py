@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tillroll.llm.language import fit, identify
 from tillroll.llm.mixing import mix, schedule
 from tillroll.llm.near_dedup import near_groups
 from tillroll.llm.packing import bucket_lengths, pack
+from tillroll.llm.shingles import shingle_sets
 from tillroll.llm.surrogates import pseudonymise
 from tillroll.llm.token_files import read_tokens, write_tokens
 from tillroll.llm.token_spans import rank_file, section_tokens
@@ -75,6 +77,14 @@ def test_near_groups(docs, plain):
     assert found == {k: (len(sets[k]), group[k]) for k in plain}
 
 
+def test_near_groups_link_a_pair_whose_sketches_share_less_than_the_texts(spark):
+    # Of 250 words, the shorter text has 200, but only 36 of the 64 that hash lowest.
+    words = sorted((f"w{k}" for k in range(250)), key=lambda w: next(iter(shingle_sets(pa.array([w]), 1)))[0])
+    pair = [(1, " ".join(words)), (2, " ".join(words[:36] + words[64:228]))]
+    found = near_groups(spark.createDataFrame(pair, "doc_id long, text string"), width=1).collect()
+    assert {r.component_id for r in found} == {1}
+
+
 def test_token_files_round_trip(spark, docs, plain, tmp_path):
     from tokenizers import Tokenizer
 

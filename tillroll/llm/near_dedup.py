@@ -21,9 +21,9 @@ from tillroll.llm.shingles import mix, shingle_sets
 
 SKETCH = 64
 # A pair at the similarity bound shares about four fifths of its retained
-# values.  Among the two fifths that are rarest it meets in at least one, but
-# for a chance of about one in a hundred million.
-SHARED = 0.6
+# values.  It shares half of them, and so meets in one of the rarest half, but
+# for a chance of about two in a hundred million.
+SHARED = 0.5
 # Members of a list that are all compared with each other.  A longer list is
 # first cut into cells of about PROBE members; rows of each side in a block
 # when the rest of it is compared.
