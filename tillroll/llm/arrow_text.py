@@ -12,7 +12,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     """UTF-8 bytes of all texts joined, and the offsets of each text; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     buffers = column.buffers()
     if not len(column) or buffers[2] is None:
         return np.empty(0, np.uint8), np.zeros(len(column) + 1, np.int64)
@@ -28,3 +28,11 @@ def slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1)
         yield start, min(end, n)
         start = min(end, n)
+
+
+def gathered(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """The runs of ``flat``, of the given sizes, in the order of ``index``."""
+    length = sizes[index]
+    ends = np.cumsum(length)
+    shift = (np.cumsum(sizes) - sizes)[index] - (ends - length)
+    return flat[np.arange(int(length.sum())) + np.repeat(shift, length)]

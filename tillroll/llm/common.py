@@ -74,6 +74,28 @@ def rows_without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return clear.unionByName(near)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, own: Column) -> DataFrame:
+    """Left join of ``rows`` with one row per group, though a group may hold most of the rows.
+
+    ``key`` is a string and ``size`` the group's number of rows.  Groups with
+    over a thousandth of all grouped rows, of which there are at most a
+    thousand, are broadcast.  Their rows take no part in the shuffled join:
+    there they get a key of their own, from the distinct column ``own``.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * 1000 > total
+    values = [name for name in groups.columns if name != key]
+
+    def side(kept: Column, name: str) -> DataFrame:
+        return groups.where(kept).select(F.col(key).alias(f"_{name}_key"), F.struct(*values).alias(f"_{name}"))
+
+    found = rows.join(F.broadcast(side(large, "large")), F.col(key) == F.col("_large_key"), "left")
+    rest = F.when(F.col("_large_key").isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(F.concat(F.lit("own "), own.cast("string")))
+    joined = found.withColumn("_rest", rest).join(side(~large, "small"), F.col("_rest") == F.col("_small_key"), "left")
+    return joined.select(*[F.col(name) for name in rows.columns],
+                         *[F.coalesce(f"_large.{name}", f"_small.{name}").alias(name) for name in values])
+
+
 def with_rank(rows: DataFrame, group: str, shard: str, order: str) -> DataFrame:
     """Add ``rank``, from 0, of each row in its group in the order of ``shard``, then ``order``.
 

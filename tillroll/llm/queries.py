@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tillroll.config import fresh_dir
 from tillroll.llm.common import table
+from tillroll.llm.alignment import align_tokenizers, byte_vocabulary, piece_vocabulary
+from tillroll.llm.archives import archived_pages, read_archive, write_archive
 from tillroll.llm.exact_dedup import exact_groups
 from tillroll.llm.fingerprint import compare_versions, edited, with_next_text
 from tillroll.llm.language import fit, identify
 from tillroll.llm.mixing import mix
 from tillroll.llm.near_dedup import near_groups
 from tillroll.llm.packing import pack
+from tillroll.llm.phrases import mine_phrases
 from tillroll.llm.surrogates import pseudonymise
 from tillroll.llm.token_files import read_tokens, write_tokens
 from tillroll.llm.token_spans import rank_file, section_tokens
@@ -95,3 +98,21 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents with identical texts; the largest id stays."""
     docs = table(spark, folder, "documents").withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
     return exact_groups(docs, carry=("text_sha256",))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_phrases(table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the tokens of two public tokenizers match in every document."""
+    return align_tokenizers(table(spark, folder, "documents"), byte_vocabulary(), piece_vocabulary())
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as a web archive, read it back, and describe each page's record."""
+    path = fresh_dir(spark, "archive")
+    write_archive(table(spark, folder, "pages"), path)
+    return archived_pages(read_archive(spark, path)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

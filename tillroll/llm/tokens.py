@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow_text import slices, text_bytes
+from tillroll.llm.arrow_text import gathered, slices, text_bytes
 
 SLICE_BYTES = 8 << 20
 # Word pieces that are encoded as one text, with a bar between them.
@@ -86,15 +86,7 @@ def _word_ids(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]
     pieces = pa.concat_arrays([core, tail]).dictionary_encode()
     flat, sizes, place = _piece_ids(pieces.dictionary, definition)
     order = place[pieces.indices.to_numpy()].reshape(2, -1).T.reshape(-1)
-    return _gather(flat, sizes, order), sizes[order].reshape(-1, 2).sum(1)
-
-
-def _gather(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> np.ndarray:
-    """The runs of ``flat``, of the given sizes, in the order of ``index``."""
-    length = sizes[index]
-    ends = np.cumsum(length)
-    shift = (np.cumsum(sizes) - sizes)[index] - (ends - length)
-    return flat[np.arange(int(length.sum())) + np.repeat(shift, length)]
+    return gathered(flat, sizes, order), sizes[order].reshape(-1, 2).sum(1)
 
 
 def _slices(column: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -115,7 +107,7 @@ def token_ids(column: pa.Array, definition: str) -> Iterator[tuple[np.ndarray, n
     for bounds, words in _slices(column):
         flat, sizes = _word_ids(words.dictionary, definition)
         index = words.indices.to_numpy()
-        yield _gather(flat, sizes, index), np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes[index])])[bounds]
+        yield gathered(flat, sizes, index), np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes[index])])[bounds]
 
 
 def with_token_counts(docs: DataFrame, id_col: str, text_col: str, definition: str, extra: tuple[str, ...] = ()) -> DataFrame:
