@@ -26,7 +26,7 @@ SLICE_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 # No text is assigned to fewer rows of a language than this in the last ranking.
 SHARDS = 64
-AUTOMATON = "range long, lang string, total long, words array<string>, depth array<tinyint>, label array<int>, weight array<long>"
+AUTOMATON = "range long, lang string, total long, automaton binary"
 PHRASES = "lang string, size int, phrase string, n long, mark long"
 
 _ENDS_PIECE = np.zeros(256, bool)
@@ -107,11 +107,20 @@ def _automata(lang: str, words: pa.Array, paths: np.ndarray, counts: np.ndarray,
     used = np.unique(part)
     states, alphabet = (np.append(np.searchsorted(x, used), len(x)) for x in (row, letters // max(len(words), 1)))
     label = label - alphabet[np.searchsorted(used, row)]
-    return pa.record_batch([
-        pa.array(used), pa.array([lang] * len(used), pa.string()), pa.array([total] + [0] * (len(used) - 1), pa.int64()) if len(used) else pa.array([], pa.int64()),
-        _lists(words.take(pa.array(letters % max(len(words), 1))).cast(pa.string()), alphabet),
-        _lists(pa.array(depth, pa.int8()), states), _lists(pa.array(label, pa.int32()), states), _lists(pa.array(weight, pa.int64()), states),
-    ], ["range", "lang", "total", "words", "depth", "label", "weight"])
+    table = pa.record_batch([
+        _lists(words.take(pa.array(letters % max(len(words), 1))), alphabet), _lists(pa.array(depth, pa.int8()), states),
+        _lists(pa.array(label, pa.int32()), states), _lists(pa.array(weight, pa.int64()), states)], ["words", "depth", "label", "weight"])
+    totals = np.where(np.arange(len(used)) == 0, total, 0)
+    return pa.record_batch([pa.array(used), pa.array([lang] * len(used), pa.string()), pa.array(totals), pa.array(
+        [_packed(table.slice(k, 1)) for k in range(len(used))], pa.binary())], ["range", "lang", "total", "automaton"])
+
+
+def _packed(automaton: pa.RecordBatch) -> bytes:
+    """An automaton in compressed form: sorted words and labels need a fraction of their size."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, automaton.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(automaton)
+    return sink.getvalue().to_pybytes()
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
@@ -157,8 +166,9 @@ def _united(least: int, width: int):
     def run(table: pa.Table) -> pa.Table:
         out = []
         for lang in pc.unique(table.column("lang")).to_pylist():
-            own = table.filter(pc.equal(table.column("lang"), lang)).combine_chunks()
-            lists = {name: own.column(name).combine_chunks() for name in ("words", "depth", "label", "weight")}
+            own = table.filter(pc.equal(table.column("lang"), lang))
+            automata = pa.concat_tables(pa.ipc.open_stream(x.as_buffer()).read_all() for x in own.column("automaton")).combine_chunks()
+            lists = {name: automata.column(name).combine_chunks() for name in automata.column_names}
             letters = lists["words"].flatten().dictionary_encode()
             order = pc.sort_indices(letters.dictionary).to_numpy()
             rank = np.empty(len(order), np.int64)
@@ -168,7 +178,7 @@ def _united(least: int, width: int):
             label = rank[letters.indices.to_numpy()][lists["label"].flatten().to_numpy() + np.repeat(first, states)]
             paths, n = _counted(*_sequences(lists["depth"].flatten().to_numpy(), label, lists["weight"].flatten().to_numpy(), width))
             paths, n = paths[n >= least], n[n >= least]
-            words = letters.dictionary.take(pa.array(order))
+            words = letters.dictionary.take(pa.array(order)).cast(pa.string())
             place = _place(word_hashes(*text_bytes(words))[0], paths) % np.uint64(MARK_POSITIONS)
             parts = [words.take(pa.array(np.where(label < 0, 0, label), mask=label < 0)) for label in paths.T]
             phrase = pc.binary_join_element_wise(*parts, " ", null_handling="skip") if len(paths) else pa.array([], pa.string())
