@@ -25,7 +25,7 @@ from tillroll.llm.url_filter import judge, url_parts
 END_ID = 2
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 # Words in a host's name that put it on the block list.
-BLOCKED_NAMES = ["adult", "ads", "bets", "casino", "pills", "spam"]
+BLOCKED_NAMES = ("adult", "ads", "bets", "casino", "pills", "spam")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,12 +52,12 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix(table(spark, folder, "documents"))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every page's url by the rules, then by the list of blocked hosts in the corpus."""
+def url_verdicts(spark: SparkSession, folder: str, blocked_names: tuple[str, ...] = BLOCKED_NAMES) -> DataFrame:
+    """Judge every page's url by the rules, then by the corpus's hosts that have a blocked name in theirs."""
     pages = table(spark, folder, "pages")
     host = url_parts(F.col("url"))[0]
     blocked = pages.select(host.alias("host")).where(
-        F.col("host").rlike(r"(^|[.-])(" + "|".join(BLOCKED_NAMES) + r")([.-]|$)")).distinct()
+        F.col("host").rlike(r"(^|[.-])(" + "|".join(blocked_names) + r")([.-]|$)")).distinct()
     return judge(pages, URL_RULES, blocked)
 
 

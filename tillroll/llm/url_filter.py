@@ -2,8 +2,10 @@
 
 The first filter holds the listed keys, the second the corpus's other keys
 that the first lets through by chance, the third the listed keys that the
-second lets through, and so on until none is left.  Over the keys that the
-cascade was built for, membership is exact, and a lookup needs no join.
+second lets through, and so on until none is left.  Each level places keys by
+hashes of its own, so keys that agree at one level part at the next.  Over the
+keys that the cascade was built for, membership is exact, and a lookup needs no
+join.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import staged
+from tillroll.llm.shingles import mix
 
 PASS_RATE = 0.02
 # Largest filter that is sent to every task.
@@ -36,10 +39,17 @@ def _size(keys: int) -> tuple[int, int]:
     return -(-bits // 64), max(1, round(-np.log2(PASS_RATE)))
 
 
-def _passes(level: Level, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+def _places(number: int, hashes: int, words: int, one: np.ndarray, two: np.ndarray) -> Iterator[np.ndarray]:
+    """Bit positions of keys in level ``number``."""
+    own = np.uint64(2 * number + 1) * np.uint64(0x9E3779B97F4A7C15 >> 8)
+    first, step = mix(one ^ own), mix(two + own) | np.uint64(1)
+    for k in range(hashes):
+        yield (first + np.uint64(k) * step) % np.uint64(64 * words)
+
+
+def _passes(number: int, level: Level, one: np.ndarray, two: np.ndarray) -> np.ndarray:
     found = np.ones(len(one), bool)
-    for k in range(level.hashes):
-        place = (one + np.uint64(k) * two) % np.uint64(64 * len(level.words))
+    for place in _places(number, level.hashes, len(level.words), one, two):
         found &= (level.words[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
     return found
 
@@ -47,8 +57,8 @@ def _passes(level: Level, one: np.ndarray, two: np.ndarray) -> np.ndarray:
 def reach(levels: list[Level], one: np.ndarray, two: np.ndarray) -> np.ndarray:
     """Number of levels each key passes in a row; an odd number means that it is listed."""
     depth, going = np.zeros(len(one), np.int64), np.ones(len(one), bool)
-    for level in levels:
-        going[going] = _passes(level, one[going], two[going])
+    for number, level in enumerate(levels):
+        going[going] = _passes(number, level, one[going], two[going])
         depth += going
     return depth
 
@@ -81,10 +91,10 @@ def build_cascade(keys: DataFrame) -> list[Level]:
         if 64 * words > MOST_BITS:
             raise ValueError(f"{n} keys need a larger filter than tasks may hold; split the list by host")
 
-        def place(batches: Iterator[pa.RecordBatch], words: int = words, hashes: int = hashes) -> Iterator[pa.RecordBatch]:
+        def place(batches: Iterator[pa.RecordBatch], shape: tuple = (len(levels), hashes, words)) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 one, two = (batch.column(k).to_numpy().view(np.uint64) for k in range(2))
-                places = np.concatenate([(one + np.uint64(k) * two) % np.uint64(64 * words) for k in range(hashes)])
+                places = np.concatenate(list(_places(*shape, one, two)))
                 yield pa.record_batch([pa.array((places >> np.uint64(6)).astype(np.int64)),
                                        pa.array((np.uint64(1) << (places & np.uint64(63))).view(np.int64))], ["word", "bit"])
 
@@ -103,12 +113,13 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(host, upper, lower), F.regexp_extract(rest, r"(?s)^[^/?#]*([^?#]*)", 1)
 
 
-def _candidates(host: Column, path: Column) -> Column:
-    """Every host suffix joined with every part of the path that ends in ``/``."""
-    labels, parts = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
-    paths = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda k: F.concat(F.array_join(F.slice(parts, F.lit(1), k), "/"), F.lit("/")))
-    every = F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
+def _candidates(host: Column, path: Column, hosts: int, paths: int) -> Column:
+    """Host suffixes of up to ``hosts`` labels, each with every part of the path of up to ``paths`` names that ends in ``/``."""
+    labels, parts = F.split(host, r"\."), F.split(path, "/", paths + 1)
+    first = F.greatest(F.lit(1), F.size(labels) - hosts + 1)
+    suffixes = F.transform(F.sequence(first, F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
+    starts = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda k: F.concat(F.array_join(F.slice(parts, F.lit(1), k), "/"), F.lit("/")))
+    every = F.flatten(F.transform(suffixes, lambda h: F.transform(starts, lambda p: F.concat(h, p))))
     return F.when(F.size(parts) > 1, every).otherwise(F.array().cast("array<string>"))
 
 
@@ -132,8 +143,12 @@ def judge(pages: DataFrame, rules: dict[str, str], blocked_hosts: DataFrame, id_
     listed = blocked_hosts.toDF("host").where("host <> ''").select(F.concat(F.lit("list:"), "host", F.lit("/")).alias("key"))
     if rules:
         listed = listed.unionByName(pages.sparkSession.createDataFrame([(f"rule:{key}",) for key in rules], "key string"))
-    rule_keys = F.transform(_candidates(F.col("host"), F.col("path")), lambda key: F.concat(F.lit("rule:"), key))
-    list_keys = F.transform(_candidates(F.col("host"), F.lit("/")), lambda key: F.concat(F.lit("list:"), key))
+    # No longer key than the longest listed one can fit.
+    most = [max((part.count(mark) for part in parts), default=0) + 1 for mark, parts in (
+        (".", [key.split("/", 1)[0] for key in rules]), ("/", [key.split("/", 1)[1] for key in rules]))]
+    labels = blocked_hosts.toDF("host").agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
+    rule_keys = F.transform(_candidates(F.col("host"), F.col("path"), *most), lambda key: F.concat(F.lit("rule:"), key))
+    list_keys = F.transform(_candidates(F.col("host"), F.lit("/"), labels, 1), lambda key: F.concat(F.lit("list:"), key))
     keys = parsed.select("id", "host", "path", F.concat(rule_keys, list_keys).alias("keys"))
 
     # The key universe: hosts and paths repeat, so they are reduced first.
