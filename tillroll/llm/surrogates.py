@@ -35,9 +35,11 @@ SYLLABLES = {"latin": ["bar", "den", "fal", "gor", "hel", "kin", "lor", "mar", "
              "cyrillic": ["бар", "вел", "гор", "дан", "зим", "кар", "лев", "мир", "нор", "пет", "род", "сав", "тар", "фед", "чер", "яр"]}
 ENDS = {("male", "latin"): "er", ("female", "latin"): "er", ("male", "cyrillic"): "ов", ("female", "cyrillic"): "ова"}
 
-ADDRESS = r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+# Repeats are possessive or bounded: a search takes a time in proportion to the
+# text, and a stack of fixed depth, whatever the text holds.
+ADDRESS = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 HOST_NUMBER = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![\p{L}\p{N}])"
+SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\p{N}])"
 # Card and phone numbers by their digit groups.  The last form takes groups of
 # any size, for numbers that fit none of the others.
 COUNTRY = r"\+\d{1,3}[ -]?"
@@ -51,11 +53,13 @@ FORMATS = [
 ]
 NUMBER = r"(?<![\p{L}\p{N}])(?:" + "|".join(rf"{form}(?![\p{{L}}\p{{N}}]|\.\d)" for form in FORMATS) + ")"
 # A capitalised word with inner capitals and apostrophes; hyphens join two of them.
-WORD = r"\p{Lu}[\p{L}\p{M}]*(?:['’]\p{Lu}[\p{L}\p{M}]*)*(?![\p{L}\p{N}._%+-]*@)"
+WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’]\p{Lu}[\p{L}\p{M}]*+){0,4}+(?![\p{L}\p{N}._%+-]{0,64}+@)"
 # Lower-case parts of surnames, and degrees, which stay.
-SMALL = r"(?:(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|y|(?:Dr|Prof|Ing)\b\.?) |[dl]['’])*"
+SMALL = r"(?:(?:van|von|vom|zu|zur|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|y|(?:Dr|Prof|Ing)\b\.?) |[dl]['’]){0,6}+"
+# Parts of a name after its first.
+MORE_PARTS = 9
 HEAD = r"(?<![\p{L}\p{N}])(?:" + "|".join(t for own in TITLES.values() for t in own) + r")\.? "
-NAME = rf"{HEAD}{SMALL}{WORD}(?:(?:(?<=[ .'’-]\p{{Lu}})\.[ -]?|[ -]){SMALL}{WORD})*"
+NAME = rf"{HEAD}{SMALL}{WORD}(?:(?:(?<=[ .'’-]\p{{Lu}})\.[ -]?|[ -]){SMALL}{WORD}){{0,{MORE_PARTS}}}+"
 ENTITY = "|".join([ADDRESS, HOST_NUMBER, SECRET, NUMBER, NAME])
 # A part of a name: an initial before another part, or a word.
 PART = (r"(?<![\p{L}\p{M}\p{N}])(?:\p{Lu}(?=\.?[ -]?\p{Lu})(?!\p{Lu})|(?!(?:Dr|Prof|Ing)\b)(?!\p{Lu}(?![\p{L}\p{M}'’]))" + WORD + ")")
@@ -87,6 +91,23 @@ def _same_shape(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), char), "")
 
 
+def _number(value: Column, seed: Column) -> Column:
+    """A number with the country code of a phone number; a card number with a valid check digit keeps having one."""
+    country = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ (-])|\+[17]|\+\d\d|)", 1)
+    drawn = F.concat(country, _same_shape(F.substr(value, F.length(country) + 1), seed))
+
+    def digits(number: Column) -> Column:
+        return F.regexp_replace(number, r"\D", "")
+
+    def checked(number: Column) -> Column:
+        ends = F.array(*[F.lit(str(d)) for d in range(10)])
+        body = F.left(number, F.length(number) - 1)
+        return F.concat(body, F.filter(ends, lambda end: F.call_function("luhn_check", F.concat(digits(body), end)))[0])
+
+    card = F.length(digits(value)).between(13, 19) & ~value.startswith("+") & F.call_function("luhn_check", digits(value))
+    return F.when(card, F.transform(F.array(drawn), checked)[0]).otherwise(drawn)
+
+
 def _name(value: Column, seed: Column, attempt: int) -> Column:
     """A part of a name in lower case; ``value`` is its kind and the part."""
     out = F.lit(None).cast("string")
@@ -136,7 +157,7 @@ def surrogate(value: Column, key: str, attempt: int) -> Column:
         F.when(value.contains("@"), address)
         .when(value.rlike(rf"^(?:{HOST_NUMBER})$"), octets)
         .when(value.rlike("^[0-9a-f]{32,}$"), hexes).when(value.rlike("^[0-9A-F]{32,}$"), F.upper(hexes))
-        .when(value.rlike(r"^[\d+(]"), _same_shape(value, seed))
+        .when(value.rlike(r"^[\d+(]"), _number(value, seed))
         .otherwise(_name(value, seed, min(attempt, 6)))
     )
 
@@ -169,7 +190,8 @@ def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: st
     ``key`` is secret: without it, surrogates cannot be traced back.  A null
     text stays null, an empty one empty.  Addresses get the domain
     ``example.org``.  A part of a name counts as one replacement, and initials
-    are exchanged by the key.  An empty table gives an empty result; other
+    are exchanged by the key.  Phone numbers keep their country code and card
+    numbers a valid check digit.  A name has at most ten parts.  An empty table gives an empty result; other
     columns are not read.
 
     Only documents with entities are shuffled, and an entity that occurs in
