@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrow_text import text_bytes
 from tillroll.llm.common import staged
 from tillroll.llm.tokens import token_ids
 
@@ -90,22 +91,26 @@ def _count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _encoded(ranks: np.ndarray):
+    """Code all documents of a batch at once; each starts a group of four values."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            control, data = [], []
-            for ids in _stored_ids(batch):
-                values = np.zeros((len(ids) + 3) // 4 * 4, np.uint32)
-                values[: len(ids)] = ranks[ids]
-                own_control, own_data, _ = encode(values)
-                control.append(own_control)
-                data.append(own_data)
+            counts = batch.column("n_tokens").to_numpy()
+            groups = _ends((counts + 3) // 4)
+            values = np.zeros(4 * int(groups[-1]), np.uint32)
+            values[_places_of(counts, groups)] = ranks[np.concatenate([np.empty(0, np.uint16), *_stored_ids(batch)])]
+            control, data, _ = encode(values)
             yield pa.record_batch([
-                batch.column("doc_id"), batch.column("n_tokens"),
-                *(_binary(np.concatenate([np.empty(0, np.uint8), *x]), _ends([len(y) for y in x])) for x in (control, data)),
+                batch.column("doc_id"), batch.column("n_tokens"), _binary(control, groups), _binary(data, _ends(_GROUP[control])[groups]),
             ], ["doc_id", "n_tokens", "control", "data"])
     return run
 
 
+def _places_of(counts: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Places of all documents' values, of which each document's first group is given."""
+    first = 4 * groups[:-1] - _ends(counts)[:-1]
+    return np.arange(int(counts.sum())) + np.repeat(first, counts)
+
+
 def _with_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the partition's number and the ids before each document in it."""
     part, before = TaskContext.get().partitionId(), 0
@@ -134,7 +139,8 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
     ranks[order] = np.arange(len(order))
     table = docs.sparkSession.createDataFrame(list(enumerate(order)), "rank long, id long")
     table.coalesce(1).write.parquet(os.path.join(path, "ids"))
-    ordered = plain.mapInArrow(_encoded(ranks), DOCUMENTS).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    # Ordering samples its input, so the stored ids are ordered first and coded after that.
+    ordered = plain.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(_encoded(ranks), DOCUMENTS)
     ordered.mapInArrow(_with_starts, f"part int, start long, {DOCUMENTS}").write.parquet(os.path.join(path, "documents"))
 
 
@@ -143,14 +149,12 @@ def _decoded(id_of_rank: np.ndarray, before: dict[int, int]):
         for batch in batches:
             parts = batch.column("part").to_numpy()
             first = np.array([before[p] for p in parts.tolist()], np.int64)
-            ids = []
-            for n, control, data in zip(batch.column("n_tokens").to_pylist(), batch.column("control"), batch.column("data")):
-                values = decode(*(np.frombuffer(x.as_buffer(), np.uint8) for x in (control, data)))
-                ids.append(id_of_rank[values[:n]])
-            joined = np.concatenate([np.empty(0, "<u4"), *ids])
+            counts = batch.column("n_tokens").to_numpy()
+            (control, groups), (data, _) = (text_bytes(batch.column(name)) for name in ("control", "data"))
+            joined = id_of_rank[decode(control, data)[_places_of(counts, groups)]]
             yield pa.record_batch([
                 batch.column("doc_id"), pa.array(batch.column("start").to_numpy() + first), batch.column("n_tokens"),
-                _binary(joined, 4 * _ends(batch.column("n_tokens").to_numpy())),
+                _binary(joined, 4 * _ends(counts)),
             ], ["doc_id", "start", "n_tokens", "ids"])
     return run
 
