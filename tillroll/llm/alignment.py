@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow_text import gathered, slices, text_bytes
+from tillroll.llm.arrow_text import gathered, released, slices, text_bytes
 from tillroll.llm.common import join_groups, staged
 
 SLICE_BYTES = 4 << 20
@@ -214,7 +214,7 @@ def align_tokenizers(docs: DataFrame, definition: str, model: bytes, id_col: str
     digest = F.sha2(F.col(text_col), 256)
     texts = docs.where(F.col(text_col) != "").groupBy(F.col(text_col).alias("text")).agg(F.count(F.lit(1)).alias("copies"))
     measured = staged(texts.select(F.sha2("text", 256).alias("key"), "copies", "text").mapInArrow(
-        _measures(definition, model), f"key string, copies long, {MEASURES}"), "aligned")
+        released(_measures(definition, model)), f"key string, copies long, {MEASURES}"), "aligned")
     pairs = measured.select("copies", "links").mapInArrow(_count_links, "link long, n long").groupBy("link").agg(
         F.sum("n").alias("n")).toArrow().sort_by("link")
     links, counts = (pairs.column(k).to_numpy() for k in range(2))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow_text import slices, text_bytes
+from tillroll.llm.arrow_text import released, slices, text_bytes
 from tillroll.llm.common import staged
 
 FEATURES = 1 << 16
@@ -70,7 +70,7 @@ def fit(labelled: DataFrame, label_col: str = "lang", text_col: str = "text", id
 
     counts = (
         rows.join(F.broadcast(sizes), label_col).where(chosen).select(label_col, text_col)
-        .mapInArrow(count, "label string, feature long, n long").groupBy("label", "feature").agg(F.sum("n").alias("n"))
+        .mapInArrow(released(count), "label string, feature long, n long").groupBy("label", "feature").agg(F.sum("n").alias("n"))
     )
     model: dict[str, np.ndarray] = {}
     for row in counts.collect():  # bounded by languages and features
@@ -105,7 +105,7 @@ def identify(docs: DataFrame, model: dict[str, np.ndarray], id_col: str = "doc_i
         F.coalesce(suffix if suffix is not None else neutral, F.lit("")).alias("suffix"))
     kind = rows.schema["id"].dataType.simpleString()
     voted = staged(rows.mapInArrow(
-        _evidence(table, names), f"id {kind}, host string, suffix string, evidence array<double>, vote long"), "evidence")
+        released(_evidence(table, names)), f"id {kind}, host string, suffix string, evidence array<double>, vote long"), "evidence")
 
     votes = F.array(*[F.count_if(F.col("vote") == k).cast("double") for k in range(len(names))]).cast("array<double>")
     by_host = voted.groupBy("suffix", "host").agg(votes.alias("by_host"))

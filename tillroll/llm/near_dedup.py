@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.arrow_text import released
 from tillroll.llm.common import rows_with_keys, rows_without_keys, staged
 from tillroll.llm.components import components
 from tillroll.llm.shingles import mix, shingle_sets
@@ -25,10 +26,12 @@ SKETCH = 64
 # for a chance of about two in a hundred million.
 SHARED = 0.5
 # Members of a list that are all compared with each other.  A longer list is
-# first cut into cells of about PROBE members; rows of each side in a block
-# when the rest of it is compared.
+# first cut into cells of about PROBE members, by those members for which it is
+# one of their LISTS longest; rows of each side in a block when the rest of it
+# is compared.
 CELL = 8
 PROBE = 3
+LISTS = 8
 BLOCK = 512
 
 
@@ -74,12 +77,12 @@ def _similar(percent: int):
 def _confirmed(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the bound; only texts in a pair are shuffled."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = staged(rows_with_keys(texts, ids, "id").mapInArrow(_packed_sets(width), "id long, words binary"), "sets")
+    sets = staged(rows_with_keys(texts, ids, "id").mapInArrow(released(_packed_sets(width)), "id long, words binary"), "sets")
     both = (
         pairs.select("a", "b").join(sets.toDF("a", "words_a"), "a").join(sets.toDF("b", "words_b"), "b")
         .select("a", "b", "words_a", "words_b")
     )
-    return staged(both.mapInArrow(_similar(percent), "a long, b long"), "links")
+    return staged(both.mapInArrow(released(_similar(percent)), "a long, b long"), "links")
 
 
 def _plausible(x: str, y: str, percent: int):
@@ -116,7 +119,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sketches = staged(texts.mapInArrow(
-        _sketches(width), "id long, n long, set_1 long, set_2 long, sketch array<long>"), "sketches")
+        released(_sketches(width)), "id long, n long, set_1 long, set_2 long, sketch array<long>"), "sketches")
 
     key = ["n", "set_1", "set_2"]
     own = sketches.withColumn("set_1", F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("set_1")))
@@ -131,11 +134,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.sort_array(F.collect_list(F.struct("length", "value"))).alias("shared"))
     rare = F.greatest(F.lit(0), F.size("shared") - F.ceil(F.size("sketch") * SHARED).cast("int") + 1)
     postings = staged(
-        distinct.join(shared, "id").select("id", "n", "sketch", F.explode(F.slice("shared", F.lit(1), rare)).alias("_"))
-        .select("id", "n", "sketch", "_.length", "_.value"), "postings")
+        distinct.join(shared, "id").select("id", "n", "sketch", rare.alias("rare"), F.posexplode(F.slice("shared", F.lit(1), rare)).alias("place", "_"))
+        .select("id", "n", "sketch", "_.length", "_.value", (F.col("place") >= F.col("rare") - LISTS).alias("probed")), "postings")
 
     parts = F.when(F.col("length") <= CELL, 1).otherwise(F.ceil(F.col("length") / PROBE))
-    cells = postings.withColumn("cell", F.pmod(F.xxhash64("id", "value"), parts))
+    cells = postings.where((F.col("length") <= CELL) | F.col("probed")).withColumn("cell", F.pmod(F.xxhash64("id", "value"), parts))
     pairs = staged(
         cells.alias("x").join(cells.alias("y"), (F.col("x.value") == F.col("y.value")) & (F.col("x.cell") == F.col("y.cell"))
                               & (F.col("x.id") < F.col("y.id")) & _plausible("x", "y", percent))
@@ -177,7 +180,7 @@ def _links_outside(texts: DataFrame, postings: DataFrame, groups: DataFrame, wid
     )
     members = staged(members.join(lists, "value"), "members")
     ids = members.select("id").distinct()
-    sets = staged(rows_with_keys(texts, ids, "id").mapInArrow(_packed_sets(width), "id long, words binary"), "sets")
+    sets = staged(rows_with_keys(texts, ids, "id").mapInArrow(released(_packed_sets(width)), "id long, words binary"), "sets")
 
     def block(rows: str):
         return F.ceil(F.col(rows) / BLOCK)

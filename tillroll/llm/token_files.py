@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow_text import text_bytes
+from tillroll.llm.arrow_text import released, text_bytes
 from tillroll.llm.common import staged
 from tillroll.llm.tokens import token_ids
 
@@ -130,7 +130,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, id_co
     longs.  An empty table gives a folder without documents.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    plain = staged(texts.mapInArrow(_ids(definition, end_id), "doc_id long, n_tokens long, ids binary"), "ids")
+    plain = staged(texts.mapInArrow(released(_ids(definition, end_id)), "doc_id long, n_tokens long, ids binary"), "ids")
     counts = plain.select("n_tokens", "ids").mapInArrow(_count_ids, "id long, n long")
     # At most one row for each id of the vocabulary.
     used = {r.id: r.n for r in counts.groupBy("id").agg(F.sum("n").alias("n")).collect()} or {end_id: 0}

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrow_text import gathered, slices, text_bytes
+from tillroll.llm.arrow_text import gathered, released, slices, text_bytes
 
 SLICE_BYTES = 8 << 20
 # Word pieces that are encoded as one text, with a bar between them.
@@ -121,4 +121,4 @@ def with_token_counts(docs: DataFrame, id_col: str, text_col: str, definition: s
     rows = docs.select(F.col(text_col).alias("_text"), id_col, *extra)
     names = [id_col, *extra, "n_tokens"]
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(run, f"{fields}, n_tokens long")
+    return rows.mapInArrow(released(run), f"{fields}, n_tokens long")
