@@ -36,7 +36,8 @@ def _kind(v: F.Column, field: str) -> F.Column:
 def decode_fields(records: DataFrame) -> DataFrame:
     """Typed message fields of every record, plus the JSON kinds needed for validation.
 
-    The value is parsed once into a VARIANT.  Each field is read by name and
+    The value is parsed once into a VARIANT, in steps that Spark keeps apart
+    because later ones use a result several times.  Each field is read by name and
     kept only when its JSON kind fits: text fields must be JSON strings,
     ``quantity`` and ``seq`` integers, ``unit_price`` any number (rounded half
     up from its decimal text).  A bad field nulls only itself.
@@ -44,17 +45,17 @@ def decode_fields(records: DataFrame) -> DataFrame:
     text = F.col("msg_value").cast("string")
     # The parser ignores what follows a value, so the text is read inside
     # brackets; one that closes the bracket itself must also fit in braces.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     braced = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    alone = F.variant_get(listed, "$[1]", "variant").isNull() & (~text.rlike(r"\}\s*\]") | braced.isNotNull())
-    v = F.when(alone, F.variant_get(listed, "$[0]", "variant"))
-    obj = F.when(v.isNotNull() & F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), v)
     parsed = records.select(
         "msg_partition", "msg_offset", "msg_timestamp", "msg_value",
         F.col("msg_key").cast("string").alias("message_key"),
-        obj.alias("_v"),
+        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_listed"),
+        F.when(text.rlike(r"\}\s*\]"), braced.isNotNull()).otherwise(True).alias("_closed"),
     )
     v = F.col("_v")
+    alone = F.col("_closed") & F.variant_get("_listed", "$[1]", "variant").isNull()
+    parsed = parsed.withColumn("_v", F.when(alone, F.variant_get("_listed", "$[0]", "variant"))).drop("_listed", "_closed")
+    parsed = parsed.withColumn("_v", F.when(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), v))
     kinds = {f: _kind(v, f) for f in ["quantity", "unit_price", "seq", *TEXT_FIELDS]}
     cols = [
         "msg_partition", "msg_offset", "msg_timestamp", "msg_value", "message_key",
@@ -99,6 +100,11 @@ def rejection_reason() -> F.Column:
     )
 
 
+def judged_records(records: DataFrame) -> DataFrame:
+    """Decoded fields of every record, repeated ones included, with their rejection reason (null when accepted)."""
+    return decode_fields(records).withColumn("reason", rejection_reason())
+
+
 def classify_records(records: DataFrame) -> DataFrame:
     """Decoded distinct records with their rejection reason (null when accepted).
 
@@ -107,8 +113,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     from being pushed into the decoding projection, where they would repeat
     the JSON parse for every reference.
     """
-    judged = decode_fields(records).withColumn("reason", rejection_reason())
-    return distinct_records(judged)
+    return distinct_records(judged_records(records))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -139,6 +144,12 @@ def completed_invoices(records: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def stored_id(judged: DataFrame) -> DataFrame:
+    """Add ``stored_id``: the event id under which an accepted line is stored, null for all other records."""
+    line = F.col("reason").isNull() & (F.col("tag") != TAG_MARKER)
+    return judged.withColumn("stored_id", F.when(line, F.coalesce("event_id", _fallback_id())))
+
+
 def _fallback_id(parsed_ts: F.Column | None = None) -> F.Column:
     ts = parse_iso_time(F.col("invoice_timestamp")) if parsed_ts is None else parsed_ts
     return fallback_event_id(

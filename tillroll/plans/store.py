@@ -7,7 +7,14 @@ Layout under ``root`` (Parquet):
 - ``order_lines``: partitioned by ``invoice_date``, the date of the line's
   header, so replacing an invoice touches the partitions of its header;
 - ``customer_dim``, ``product_dim``: whole tables;
-- marts: partitioned by ``order_date``.
+- marts: partitioned by ``order_date``;
+- ``invoice_days``: the dates of each streamed invoice's raw rows, sorted by
+  invoice, so that order completion reads only those days.
+
+A partitioned table that the store creates is a managed table of the session
+catalog, in a database at ``root``: partitions left empty are dropped there,
+with their folders.  A table that another session wrote keeps such folders,
+unless the catalog is shared.
 
 Stream-ingested raw rows also carry their topic arrival
 (``msg_timestamp``, ``msg_partition``, ``msg_offset``); readers project the
@@ -16,7 +23,9 @@ declared columns.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +60,7 @@ COLUMNS_OF = {
     "order_lines": LINE_COLUMNS,
     "customer_dim": CUSTOMER_COLUMNS,
     "product_dim": PRODUCT_COLUMNS,
+    "dead_letters": ["msg_partition", "msg_offset", "payload", "reason"],
 }
 
 # Mart column orders (the partition column is stored last by Parquet layout).
@@ -100,22 +110,29 @@ class RetailStore:
         cols = COLUMNS_OF.get(name)
         if cols is None:
             return df
-        schema = TABLE_SCHEMAS[name]
+        schema = TABLE_SCHEMAS.get(name) or STORED_SCHEMAS[name]
         return df.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in cols])
 
+    @property
+    def database(self) -> str:
+        return f"store_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+
     def overwrite(self, name: str, df: DataFrame) -> None:
-        part = PARTITION_OF.get(name)
-        writer = (clustered(df, part) if part else df).write.mode("overwrite")
-        if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(self.path(name))
+        self._write(name, df, "overwrite")
 
     def append(self, name: str, df: DataFrame) -> None:
+        self._write(name, df, "append")
+
+    def _write(self, name: str, df: DataFrame, mode: str) -> None:
         part = PARTITION_OF.get(name)
-        writer = (clustered(df, part) if part else df).write.mode("append")
-        if part:
-            writer = writer.partitionBy(part)
-        writer.parquet(self.path(name))
+        if part is None:
+            df.write.mode(mode).parquet(self.path(name))
+        elif _exists(self.spark, self.path(name)):
+            clustered(df, part).write.mode(mode).partitionBy(part).parquet(self.path(name))
+        else:
+            location = self.root.replace("\\", "\\\\").replace("'", "\\'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
+            clustered(df, part).write.format("parquet").partitionBy(part).saveAsTable(f"{self.database}.{name}")
 
     def replace(self, name: str, content: DataFrame, touched: DataFrame) -> None:
         """Replace the ``touched`` partitions of a table with ``content``."""
@@ -123,13 +140,20 @@ class RetailStore:
         if not self.exists(name):
             self.append(name, content)
             return
-        replace_partitions(self.spark, content, self.path(name), part, touched)
+        self._replace(name, content, touched)
+
+    def _replace(self, name: str, content: DataFrame, touched: DataFrame) -> None:
+        table = f"{self.database}.{name}"
+        known = self.spark.catalog.tableExists(table)
+        replace_partitions(content, self.path(name), PARTITION_OF[name], touched, table if known else None)
 
-    def upsert(self, name: str, new_rows: DataFrame, key: str, keys: DataFrame) -> None:
+    def upsert(self, name: str, new_rows: DataFrame, key: str, keys: DataFrame, days: Sequence | None = None) -> None:
         """Replace every stored row whose ``key`` is in ``keys`` by ``new_rows``.
 
         Only partitions holding old or new rows of those keys are rewritten;
-        rows of other keys in them are carried over unchanged.
+        rows of other keys in them are carried over unchanged.  ``days`` names
+        the partitions that can hold such rows, where the caller knows them;
+        no others are read.
         """
         keys = keys.select(key).distinct()
         if not self.exists(name):
@@ -141,6 +165,8 @@ class RetailStore:
             content = existing.join(keys, key, "left_anti").unionByName(new_rows)
             self.overwrite(name, reliable_checkpoint(content))
             return
+        if days is not None:
+            existing = existing.where(F.col(part).isin(list(days)))
         touched = (
             existing.join(keys, key, "left_semi").select(part)
             .unionByName(new_rows.select(part)).distinct()
@@ -149,7 +175,7 @@ class RetailStore:
         in_touched = existing.join(touched.withColumnRenamed(part, "_p"),
                                    existing[part].eqNullSafe(F.col("_p")), "left_semi")
         content = in_touched.join(keys, key, "left_anti").unionByName(new_rows.select(*existing.columns))
-        replace_partitions(self.spark, content, self.path(name), part, touched)
+        self._replace(name, content, touched)
 
 
 def stage_store(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> RetailStore:

@@ -146,7 +146,8 @@ STORED_SCHEMAS = {
     "rejected_lines": _struct(("seq", LongType()), ("reason", StringType())),
     "markers": StructType([StructField("invoice_no", StringType()), *ARRIVAL_FIELDS]),
     "dead_letters": _struct(("msg_partition", IntegerType()), ("msg_offset", LongType()),
-                            ("payload", StringType()), ("reason", StringType())),
+                            ("payload", StringType()), ("reason", StringType()), ("msg_timestamp", TimestampType())),
+    "invoice_days": _struct(("invoice_no", StringType()), ("invoice_date", DateType())),
     "mart_daily_orders": StructType([StructField("order_date", DateType()), *_COUNTS,
                                      StructField("total_sales_amount", AMOUNT), *_AMOUNTS]),
     "mart_product_sales": StructType([StructField("stock_code", StringType()), StructField("order_date", DateType()),

@@ -23,57 +23,41 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df if schema is None else df.select(*schema.fieldNames())
 
 
-def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str]) -> DataFrame:
-    """Read a table written with ``partitionBy``; partition values come back typed."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
-
-
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace a whole table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def clustered(df: DataFrame, part: str) -> DataFrame:
     """Bring the rows of a partition value together; large ones are split over tasks by their size."""
     return df.hint("rebalance", F.col(part))
 
 
-def replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str,
-                       touched: DataFrame) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_col: str, touched: DataFrame, table: str | None = None) -> None:
     """Replace exactly the ``touched`` partitions of a table with the rows of ``df``.
 
     ``df`` holds the complete new content of the touched partitions.  It is
     materialised first, so it may be derived from the very partitions it
     replaces.  Partitions present in ``df`` are swapped by Spark's dynamic
     partition overwrite; touched partitions that end up with no rows are
-    overwritten with an empty file set so that they hold no rows.  Other
-    partitions are not read or written.
+    dropped from the catalog's ``table``.  Without one, they keep an empty file
+    set.  Other partitions are not read or written.
     """
     staged = reliable_checkpoint(df)
     (clustered(staged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     # Touched partitions that are now empty: a bounded list of partition values.
-    emptied = (
+    emptied = [row[0] for row in (
         touched.select(partition_col).distinct()
         .join(staged.select(F.col(partition_col).alias("_p")).distinct(), F.col(partition_col).eqNullSafe(F.col("_p")), "left_anti")
         .collect()
-    )
+    )]
+    if table is not None and emptied:
+        drop_partitions(df.sparkSession, table, partition_col, emptied)
+        return
     empty = staged.drop(partition_col).limit(0)
-    for row in emptied:
-        value = row[partition_col]
+    for value in emptied:
         name = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
         empty.write.mode("overwrite").parquet(os.path.join(path, f"{partition_col}={name}"))
 
 
-def partition_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.col(col)).distinct()
+def drop_partitions(spark: SparkSession, table: str, partition_col: str, values: list) -> None:
+    """Drop partitions of a catalog table.  Files written past the catalog are registered first."""
+    specs = [f"PARTITION ({partition_col} = {'NULL' if value is None else f"'{value}'"})" for value in values]
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(specs)}")
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(specs)}")

@@ -1,20 +1,22 @@
 """Streaming ingest: topic -> raw table, dead letters, markers and order tables.
 
-Each micro-batch runs in ``foreachBatch``:
+Spark's state store remembers every topic position and event id seen, so a
+micro-batch costs what its own records cost, however large the raw table is,
+and no id is forgotten.  Each micro-batch then runs in ``foreachBatch``:
 
 1. empty batches are skipped;
-2. records are deduplicated by position, decoded and validated once (persisted);
-3. rejected records are appended to the dead-letter table, accepted markers
-   to the marker table, both keyed by topic position, so a redelivered
-   batch adds nothing;
-4. accepted lines are reduced to the earliest arrival per event id and
-   appended to the raw table unless the id is already stored;
-5. for every invoice marked in the batch, the header and lines are rebuilt
+2. rejected records are appended to the dead-letter table, accepted markers
+   to the marker table;
+3. accepted lines with a new event id are reduced to the earliest arrival per
+   id and appended to the raw table, their invoices' dates to an index;
+4. for every invoice marked in the batch, the header and lines are rebuilt
    from its stored raw lines that arrived before its last marker, replacing
-   (never appending) its order rows.
+   (never appending) its order rows.  Only the invoice's own days are read.
 
-Raw is written before the order tables and step 5 reads the whole raw
-table, so a batch retried after a crash between the writes repairs them.
+A batch that is delivered again after a crash gives the same records.  Rows
+that it stored before are found in the days, or among the topic positions, that
+the batch itself covers.  Raw is written before the order tables, so such a
+batch also repairs them.
 """
 
 from __future__ import annotations
@@ -31,6 +33,10 @@ from tillroll.operators.raw import keep_first
 from tillroll.plans.store import ARRIVAL, RetailStore
 from tillroll.schemas import LINE_COLUMNS, RAW_COLUMNS
 
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 StageHook = Callable[[int, str], None]
 
 
@@ -38,12 +44,45 @@ def _arrival() -> F.Column:
     return F.struct(*[F.col(c) for c in ARRIVAL])
 
 
-def _append_new(store: RetailStore, name: str, rows: DataFrame, key: list[str]) -> None:
+def new_records(records: DataFrame) -> DataFrame:
+    """Records of a topic stream that are read for the first time, and event ids that occur for the first time.
+
+    Each decoded record gives a row with ``record``; each accepted line also
+    one with its ``stored_id`` alone.  Both are kept once over the stream's life.
+    """
+    judged = Mg.stored_id(Mg.judged_records(records))
+    record = F.struct(*[F.col(c) for c in judged.columns])
+    place = F.concat_ws(":", F.lit("at"), "msg_partition", "msg_offset")
+    rows = F.array(
+        F.struct(place.alias("once"), record.alias("record"), F.lit(None).cast("string").alias("stored_id")),
+        F.struct(F.concat(F.lit("id:"), "stored_id").alias("once"), F.lit(None).cast(judged.schema).alias("record"), F.col("stored_id")))
+    return judged.select(F.explode(rows).alias("row")).select("row.*").where("once is not null").dropDuplicates(["once"])
+
+
+def _append_new(store: RetailStore, name: str, rows: DataFrame, first: int, last: int) -> None:
+    """Append records at topic offsets ``first`` to ``last`` that are not stored yet."""
     if store.exists(name):
-        rows = rows.join(store.stored(name).select(*key), key, "left_anti")
+        stored = store.stored(name).where(F.col("msg_offset").between(first, last)).select("msg_partition", "msg_offset")
+        rows = rows.join(stored, ["msg_partition", "msg_offset"], "left_anti")
     store.append(name, rows)
 
 
+def _days(rows: DataFrame) -> list:
+    """Distinct dates, as many as the calendar has at most."""
+    return [row.invoice_date for row in rows.select("invoice_date").distinct().collect()]
+
+
+def add_lines(store: RetailStore, fresh: DataFrame) -> None:
+    """Append raw rows whose ids no row of the same days has, and first their invoices' dates to the index."""
+    days = _days(fresh)
+    if store.exists("retail_events"):
+        stored = store.stored("retail_events").where(F.col("invoice_date").isin(days)).select("event_id")
+        fresh = fresh.join(stored, "event_id", "left_anti")
+    index = fresh.where("invoice_no is not null").select("invoice_no", "invoice_date").distinct()
+    store.append("invoice_days", index.repartitionByRange("invoice_no").sortWithinPartitions("invoice_no"))
+    store.append("retail_events", fresh)
+
+
 class IngestBatch:
     """The per-micro-batch writer handed to ``foreachBatch``."""
 
@@ -57,46 +96,57 @@ class IngestBatch:
             self.stage_hook(batch_id, stage)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        store = self.store
-        classified = Mg.classify_records(batch).persist()
+        batch = batch.persist()
         try:
-            rejected = classified.where(F.col("reason").isNotNull()).select(
-                "msg_partition", "msg_offset", F.col("msg_value").cast("string").alias("payload"), "reason"
-            )
-            _append_new(store, "dead_letters", rejected, ["msg_partition", "msg_offset"])
-
-            rows = Mg.raw_rows(classified, self.run_id)
-            first = keep_first(rows, "event_id", _arrival(), [*RAW_COLUMNS, *ARRIVAL])
-            _append_new(store, "retail_events", first, ["event_id"])
-            self._stage(batch_id, "raw_written")
-
-            markers = Mg.marker_rows(classified)
-            _append_new(store, "markers", markers, ["msg_partition", "msg_offset"])
-            last = markers.groupBy("invoice_no").agg(F.max(_arrival()).alias("_last"))
-            if not last.isEmpty():
-                self._complete_orders(last)
-            self._stage(batch_id, "orders_written")
+            # Reads the whole batch once, and so completes its state.
+            seen = batch.agg(F.min("record.msg_offset"), F.max("record.msg_offset")).first()
+            if seen[0] is not None:
+                self._store_batch(batch, batch_id, *seen)
         finally:
-            classified.unpersist()
+            batch.unpersist()
 
-    def _complete_orders(self, last: DataFrame) -> None:
+    def _store_batch(self, batch: DataFrame, batch_id: int, first: int, last: int) -> None:
+        store = self.store
+        records = batch.where("record is not null").select("record.*")
+        rejected = records.where(F.col("reason").isNotNull()).select(
+            "msg_partition", "msg_offset", F.col("msg_value").cast("string").alias("payload"), "reason", "msg_timestamp")
+        _append_new(store, "dead_letters", rejected, first, last)
+
+        new_ids = batch.where("record is null").select(F.col("stored_id").alias("event_id"))
+        rows = Mg.raw_rows(records, self.run_id).join(new_ids, "event_id", "left_semi")
+        add_lines(store, reliable_checkpoint(keep_first(rows, "event_id", _arrival(), [*RAW_COLUMNS, *ARRIVAL])))
+        self._stage(batch_id, "raw_written")
+
+        markers = Mg.marker_rows(records)
+        _append_new(store, "markers", markers, first, last)
+        self._complete_orders(markers.groupBy("invoice_no").agg(F.max(_arrival()).alias("_last")))
+        self._stage(batch_id, "orders_written")
+
+    def _complete_orders(self, marked: DataFrame) -> None:
         store = self.store
-        raw = store.stored("retail_events")
-        lines = raw.join(last, "invoice_no").where(_arrival() < F.col("_last")).select(*RAW_COLUMNS)
-        lines = reliable_checkpoint(lines)
+        first, last = marked.agg(F.min("invoice_no"), F.max("invoice_no")).first()
+        if first is None:
+            return
+        index = store.stored("invoice_days").where(F.col("invoice_no").between(first, last))
+        days = _days(index.join(marked, "invoice_no", "left_semi"))
+        raw = store.stored("retail_events").where(F.col("invoice_date").isin(days))
+        lines = reliable_checkpoint(raw.join(marked, "invoice_no").where(_arrival() < F.col("_last")).select(*RAW_COLUMNS))
         headers = reliable_checkpoint(order_info(lines))
         detail = lines.select(*LINE_COLUMNS).join(headers.select("invoice_no", "invoice_date"), "invoice_no")
         keys = headers.select("invoice_no")
-        store.upsert("order_lines", detail, "invoice_no", keys)
-        store.upsert("order_headers", headers, "invoice_no", keys)
+        store.upsert("order_lines", detail, "invoice_no", keys, days)
+        store.upsert("order_headers", headers, "invoice_no", keys, days)
 
 
 def start_ingest(source: DataFrame, store: RetailStore, checkpoint: str, run_id: str,
                  stage_hook: StageHook | None = None, available_now: bool = True):
-    """Start the ingest query; offsets are committed to ``checkpoint`` after each batch."""
-    writer = source.writeStream.foreachBatch(IngestBatch(store, run_id, stage_hook)).option(
+    """Start the ingest query; offsets and state are committed to ``checkpoint`` after each batch.
+
+    The state is kept in RocksDB on the executors' disks; each batch adds its changes to the checkpoint.
+    """
+    for name, value in STATE.items():
+        source.sparkSession.conf.set(name, value)
+    writer = new_records(source).writeStream.foreachBatch(IngestBatch(store, run_id, stage_hook)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
