@@ -11,6 +11,11 @@ from tillroll import catalog as C
 from tillroll.functions import coerce_quantity, parse_invoice_date, split_category
 from tillroll.operators.descriptions import parse_descriptions
 from tillroll.operators.messages import decode_messages
+from tillroll.operators.transactions import line_events
+from tillroll.plans import jobs as J
+from tillroll.plans.store import stage_store
+from tillroll.sources.landed import read_transactions
+from tillroll.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +31,52 @@ def test_interval_delete_keeps_rows_without_a_time(spark, odd):
     assert_same(left, duck(odd), sql)
 
 
+def test_emptied_partitions_lose_their_folders(spark, odd, tmp_path):
+    given = {name: read_table(spark, odd, name) for name in ("retail_events", "order_headers", "order_lines")}
+    store = stage_store(spark, given, str(tmp_path / "store"))
+    before = set(os.listdir(store.path("retail_events")))
+    left = J.interval_delete(store, "2000-01-01", "2100-01-01")
+    kept = {str(r[0]) for r in left.select("invoice_date").distinct().collect()}
+    after = {name.split("=")[1] for name in os.listdir(store.path("retail_events")) if "=" in name}
+    assert after == {"__HIVE_DEFAULT_PARTITION__" if day == "None" else day for day in kept} and len(before) > len(after)
+    assert left.count() == given["retail_events"].where("invoice_timestamp is null").count()
+
+
+def test_interval_reload_repeats_and_matches_a_direct_count(spark, odd, tmp_path):
+    names = ("retail_events", "order_headers", "order_lines")
+    store = stage_store(spark, {name: read_table(spark, odd, name) for name in names}, str(tmp_path / "store"))
+    landed = read_transactions(spark, os.path.join(odd, "retail_transactions.parquet"))
+    start, end = C.DEFAULT_START, C.DEFAULT_END
+    once = J.interval_reload(store, landed, start, end, "again").collect()
+    content = {name: sorted(map(str, store.read(name).drop("ingested_at").collect())) for name in names}
+    assert J.interval_reload(store, landed, start, end, "again").collect() == once
+    assert {name: sorted(map(str, store.read(name).drop("ingested_at").collect())) for name in names} == content
+
+    # Independently: surviving rows, and the first line of every new id in the interval.
+    raw = read_table(spark, odd, "retail_events").toPandas()
+    inside = (raw.invoice_timestamp >= start) & (raw.invoice_timestamp < end)
+    ids = set(raw[~inside].event_id)
+    lines = line_events(landed).where(F.col("invoice_timestamp").between(start, end) & (F.col("invoice_timestamp") < end)).toPandas()
+    new = set(lines.event_id) - ids
+    counts = {r.table_name: (r.row_count, r.interval_count) for r in once}
+    assert counts["retail_events"] == (int((~inside).sum()) + len(new), len(new))
+
+
+def test_order_merge_replaces_only_the_runs_invoices(spark, odd, tmp_path):
+    names = ("retail_events", "order_headers", "order_lines")
+    given = {name: read_table(spark, odd, name).toPandas() for name in names}
+    store = stage_store(spark, {name: read_table(spark, odd, name) for name in names}, str(tmp_path / "store"))
+    raw = given["retail_events"]
+    touched = set(raw[raw.load_run_id == C.DEFAULT_RUN].invoice_no.dropna())
+    merged = J.order_tables_merge(store, C.DEFAULT_RUN).toPandas()
+    assert sorted(merged[merged.invoice_no.isin(touched)].invoice_no) == sorted(touched)
+    others = given["order_headers"][~given["order_headers"].invoice_no.isin(touched)]
+    assert sorted(merged[~merged.invoice_no.isin(touched)].invoice_no) == sorted(others.invoice_no)
+    lines = store.read("order_lines").toPandas()
+    assert set(lines[lines.invoice_no.isin(touched)].event_id) == set(raw[raw.invoice_no.isin(touched)].event_id)
+    assert len(lines[lines.invoice_no.isin(touched)]) == raw[raw.invoice_no.isin(touched)].event_id.nunique()
+
+
 def test_a_day_without_rows_gives_no_mart_row(spark, sf_small):
     assert C.mart_day_replace(spark, sf_small, "2001-01-01", "2001-01-03").count() == 0
     assert C.mart_touched_days_refresh(spark, sf_small, "no such run").count() == 0

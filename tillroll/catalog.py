@@ -39,11 +39,13 @@ from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources.landed import read_transactions, write_transactions_csv
 from tillroll.sources.tables import read_table
 from tillroll.streaming import ingest as S
+from tillroll.streaming.recovery import recover_dead_letters
 from tillroll.streaming.topic import export_topic, read_export_stream, write_keyed_records
 
 # Run id written by batch jobs started from this catalog.
 BATCH_RUN_ID = "batch"
 STREAM_RUN_ID = "stream"
+RECOVERY_RUN_ID = "recovery"
 # Micro-batches an exported topic is replayed in.
 REPLAY_BATCHES = 4
 
@@ -231,6 +233,11 @@ def stream_dead_letters(spark: SparkSession, d: str) -> DataFrame:
     return _stream_store(spark, d).read("dead_letters")
 
 
+def dead_letter_recovery(spark: SparkSession, d: str) -> DataFrame:
+    """Repair the dead letters that the ingest stream stored; returns the raw rows that this adds."""
+    return recover_dead_letters(_stream_store(spark, d), RECOVERY_RUN_ID)
+
+
 def stream_late_lines(spark: SparkSession, d: str) -> DataFrame:
     return S.stream_late_lines(_stream_store(spark, d))
 
