@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrow_text import gathered, released, slices, text_bytes
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 5 << 20
 # Word pieces that are encoded as one text, with a bar between them.
 JOINED = 256
 BAR = "|"
