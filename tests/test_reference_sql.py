@@ -4,6 +4,7 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tillroll import catalog as C
+from tillroll.operators import audit as A
 from tillroll.operators import baskets as K
 from tillroll.operators import buyers as B
 from tillroll.operators import dimensions as D
@@ -56,6 +57,7 @@ CASES = {
     "product_pairs": (C.product_pairs, K.PRODUCT_PAIRS_SQL),
     "order_tables_rebuild": (C.order_tables_rebuild, O.ORDER_TABLES_REBUILD_SQL),
     "peak_hours": (C.peak_hours, M.PEAK_HOURS_SQL),
+    "stored_tables_audit": (C.stored_tables_audit, A.STORED_TABLES_AUDIT_SQL),
     "mart_reconciliation": (C.mart_reconciliation, M.MART_RECONCILIATION_SQL),
 }
 

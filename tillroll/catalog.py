@@ -474,3 +474,8 @@ def interval_reload(spark: SparkSession, d: str, start=DEFAULT_START, end=DEFAUL
 def product_description_parse(spark: SparkSession, d: str) -> DataFrame:
     from tillroll.operators.descriptions import parse_descriptions
     return parse_descriptions(_raw(spark, d))
+
+
+def stored_tables_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Check the stored tables' keys and required columns, and quarantine the rows that break a constraint."""
+    return J.stored_tables_audit(_over(spark, d, "audit", ["retail_events", "customer_dim", "product_dim"]))

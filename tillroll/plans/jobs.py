@@ -16,6 +16,7 @@ from tillroll.operators import dimensions as D
 from tillroll.operators import marts as M
 from tillroll.operators import orders as O
 from tillroll.operators import raw as R
+from tillroll.operators.audit import violation_counts, violations
 from tillroll.operators.transactions import line_events, rejected_transactions
 from tillroll.plans.store import RetailStore
 from tillroll.schemas import LINE_COLUMNS, RAW_COLUMNS
@@ -168,6 +169,12 @@ def mart_touched_days_refresh(store: RetailStore, run_id: str) -> DataFrame:
     return store.read("mart_daily_orders").join(days, "order_date", "left_semi")
 
 
+def stored_tables_audit(store: RetailStore) -> DataFrame:
+    """Write the rows that break a constraint to the quarantine table ``violations``; returns their numbers."""
+    store.overwrite("violations", violations({name: store.read(name) for name in ("retail_events", "customer_dim", "product_dim")}))
+    return violation_counts(store.read("violations"))
+
+
 # ---------------------------------------------------------------- merges
 
 def dim_incremental_merge(store: RetailStore, run_id: str) -> DataFrame:

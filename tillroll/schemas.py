@@ -147,6 +147,7 @@ STORED_SCHEMAS = {
     "markers": StructType([StructField("invoice_no", StringType()), *ARRIVAL_FIELDS]),
     "dead_letters": _struct(("msg_partition", IntegerType()), ("msg_offset", LongType()),
                             ("payload", StringType()), ("reason", StringType()), ("msg_timestamp", TimestampType())),
+    "violations": _struct(("table_name", StringType()), ("column_name", StringType()), ("rule", StringType()), ("row", StringType())),
     "invoice_days": _struct(("invoice_no", StringType()), ("invoice_date", DateType())),
     "mart_daily_orders": StructType([StructField("order_date", DateType()), *_COUNTS,
                                      StructField("total_sales_amount", AMOUNT), *_AMOUNTS]),
