@@ -24,7 +24,7 @@ from tillroll.llm.shingles import mix, word_hashes
 SLICE_BYTES = 8 << 20
 # Text whose automata one task unites.
 RANGE_BYTES = 16 << 20
-# No text is assigned to fewer rows of a language than this in the last ranking.
+# Parts of a language whose phrases are ranked apart before the last ranking.
 SHARDS = 64
 AUTOMATON = "range long, lang string, total long, automaton binary"
 PHRASES = "lang string, size int, phrase string, n long, mark long"
