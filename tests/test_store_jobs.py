@@ -2,6 +2,7 @@
 
 import os
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,10 +11,11 @@ from tests.conftest import data_root
 from tillroll import catalog as C
 from tillroll.functions import coerce_quantity, parse_invoice_date, split_category
 from tillroll.operators.descriptions import parse_descriptions
+from tillroll.operators.dimensions import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL
 from tillroll.operators.messages import decode_messages
 from tillroll.operators.transactions import line_events
 from tillroll.plans import jobs as J
-from tillroll.plans.store import stage_store
+from tillroll.plans.store import RetailStore, stage_store
 from tillroll.sources.landed import read_transactions
 from tillroll.sources.tables import read_table
 
@@ -112,3 +114,37 @@ def test_descriptions_with_accents_and_huge_numbers(spark):
                                  "stock_code string, description string")
     found = {r.stock_code: (r.pack_size, r.product_type) for r in parse_descriptions(rows).collect()}
     assert found == {"1": (1, "CAFÉ"), "2": (6, "TINS")}
+
+
+def test_dimensions_are_rebuilt_from_raw_and_counted(spark, odd, tmp_path):
+    store = RetailStore(spark, str(tmp_path / "store"), {"retail_events": read_table(spark, odd, "retail_events")})
+    counts = {r.table_name: r.row_count for r in J.dim_full_refresh(store).collect()}
+    assert_same(store.read("customer_dim"), duck(odd), DIM_CUSTOMER_SQL)
+    assert_same(store.read("product_dim"), duck(odd), DIM_PRODUCT_SQL)
+    assert counts == {name: store.read(name).count() for name in ("customer_dim", "product_dim")}
+
+
+def test_refreshed_marts_are_counted_as_they_are_written(spark, odd, tmp_path):
+    raw = read_table(spark, odd, "retail_events").where("day(invoice_date) = 5")
+    store = RetailStore(spark, str(tmp_path / "store"), {"retail_events": raw})
+    counts = {r.table_name: r.row_count for r in J.mart_refresh(store).collect()}
+    assert counts == {name: store.read(name).count() for name in ("customer_dim", "product_dim", *J.MARTS)}
+
+
+def test_a_table_without_rows_is_written_and_counted(spark, odd, tmp_path):
+    store = RetailStore(spark, str(tmp_path / "store"))
+    none = read_table(spark, odd, "retail_events").limit(0)
+    assert store.overwrite("retail_events", none) == store.append("retail_events", none) == 0
+
+
+def test_row_groups_without_an_invoice_are_skipped(spark, tmp_path):
+    """Invoice numbers too many for a dictionary get a Bloom filter."""
+    store = RetailStore(spark, str(tmp_path / "store"))
+    number = F.concat(F.lit("invoice number "), (2 * F.col("id")).cast("string"))
+    rows = spark.range(400_000).select(number.alias("invoice_no"), F.lit("2025-01-01").cast("date").alias("invoice_date"))
+    assert store.overwrite("order_headers", rows.coalesce(1)) == 400_000
+    files = f"{store.path('order_headers')}/*/*.parquet"
+    probe = "SELECT bool_and(bloom_filter_excludes) FROM parquet_bloom_probe(?, 'invoice_no', ?)"
+    assert duckdb.execute(probe, [files, "invoice number 8"]).fetchone() == (False,)
+    missing = [duckdb.execute(probe, [files, f"invoice number {k}"]).fetchone()[0] for k in range(1, 101, 2)]
+    assert sum(missing) > 40

@@ -80,13 +80,9 @@ def initial_load(store: RetailStore, transactions: DataFrame, run_id: str, inges
 def dim_full_refresh(store: RetailStore) -> DataFrame:
     """Rebuild both dimensions from the whole raw table and overwrite them."""
     raw = store.read("retail_events")
-    customers = reliable_checkpoint(D.dim_customer(raw))
-    products = reliable_checkpoint(D.dim_product(raw))
-    store.overwrite("customer_dim", customers)
-    store.overwrite("product_dim", products)
     return _counts(store.spark, [
-        ("customer_dim", store.read("customer_dim").count()),
-        ("product_dim", store.read("product_dim").count()),
+        ("customer_dim", store.overwrite("customer_dim", D.dim_customer(raw))),
+        ("product_dim", store.overwrite("product_dim", D.dim_product(raw))),
     ])
 
 
@@ -103,11 +99,8 @@ def _build_marts(store: RetailStore) -> dict[str, DataFrame]:
 def mart_refresh(store: RetailStore) -> DataFrame:
     """Rebuild both dimensions, then overwrite all three marts in full."""
     dims = dim_full_refresh(store).collect()
-    marts = _build_marts(store)
-    for name, df in marts.items():
-        store.overwrite(name, df)
     pairs = [(r.table_name, r.row_count) for r in dims]
-    pairs += [(name, store.read(name).count()) for name in MARTS]
+    pairs += [(name, store.overwrite(name, df)) for name, df in _build_marts(store).items()]
     return _counts(store.spark, pairs)
 
 

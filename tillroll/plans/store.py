@@ -8,6 +8,8 @@ Layout under ``root`` (Parquet):
   header, so replacing an invoice touches the partitions of its header;
 - ``customer_dim``, ``product_dim``: whole tables;
 - marts: partitioned by ``order_date``;
+- Parquet files of the raw and order tables carry Bloom filters on
+  ``invoice_no``, so that a lookup of one invoice skips other row groups;
 - ``invoice_days``: the dates of each streamed invoice's raw rows, sorted by
   invoice, so that order completion reads only those days.
 
@@ -27,7 +29,7 @@ import hashlib
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import reliable_checkpoint
@@ -41,7 +43,7 @@ from tillroll.schemas import (
     STORED_SCHEMAS,
     TABLE_SCHEMAS,
 )
-from tillroll.sources.tables import clustered, replace_partitions
+from tillroll.sources.tables import clustered, indexed, replace_partitions
 
 ARRIVAL = ["msg_timestamp", "msg_partition", "msg_offset"]
 
@@ -117,22 +119,30 @@ class RetailStore:
     def database(self) -> str:
         return f"store_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
 
-    def overwrite(self, name: str, df: DataFrame) -> None:
-        self._write(name, df, "overwrite")
+    def overwrite(self, name: str, df: DataFrame) -> int:
+        """Replace a whole table; returns its number of rows."""
+        return self._write(name, df, "overwrite")
 
-    def append(self, name: str, df: DataFrame) -> None:
-        self._write(name, df, "append")
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add rows to a table; returns how many."""
+        return self._write(name, df, "append")
 
-    def _write(self, name: str, df: DataFrame, mode: str) -> None:
+    def _write(self, name: str, df: DataFrame, mode: str) -> int:
         part = PARTITION_OF.get(name)
+        # Rows are counted in the tasks that write them, after the last shuffle:
+        # there a task that runs again is counted once.
+        written = Observation()
+        rows = (df if part is None else clustered(df, part)).observe(written, F.count(F.lit(1)).alias("rows"))
+        writer = indexed(rows.write.mode(mode), df)
         if part is None:
-            df.write.mode(mode).parquet(self.path(name))
+            writer.parquet(self.path(name))
         elif _exists(self.spark, self.path(name)):
-            clustered(df, part).write.mode(mode).partitionBy(part).parquet(self.path(name))
+            writer.partitionBy(part).parquet(self.path(name))
         else:
             location = self.root.replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
-            clustered(df, part).write.format("parquet").partitionBy(part).saveAsTable(f"{self.database}.{name}")
+            writer.format("parquet").partitionBy(part).saveAsTable(f"{self.database}.{name}")
+        return written.get.get("rows", 0)
 
     def replace(self, name: str, content: DataFrame, touched: DataFrame) -> None:
         """Replace the ``touched`` partitions of a table with ``content``."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import reliable_checkpoint
@@ -28,6 +28,17 @@ def clustered(df: DataFrame, part: str) -> DataFrame:
     return df.hint("rebalance", F.col(part))
 
 
+def indexed(writer: DataFrameWriter, df: DataFrame) -> DataFrameWriter:
+    """Store a Bloom filter of ``invoice_no``, sized by its values, with each row group.
+
+    Row groups whose values fit a dictionary have none; there the dictionary
+    itself tells whether an invoice occurs.
+    """
+    if "invoice_no" not in df.columns:
+        return writer
+    return writer.options(**{"parquet.bloom.filter.enabled#invoice_no": "true", "parquet.bloom.filter.adaptive.enabled": "true"})
+
+
 def replace_partitions(df: DataFrame, path: str, partition_col: str, touched: DataFrame, table: str | None = None) -> None:
     """Replace exactly the ``touched`` partitions of a table with the rows of ``df``.
 
@@ -39,8 +50,8 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, touched: Da
     set.  Other partitions are not read or written.
     """
     staged = reliable_checkpoint(df)
-    (clustered(staged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    writer = clustered(staged, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    indexed(writer, staged).partitionBy(partition_col).parquet(path)
     # Touched partitions that are now empty: a bounded list of partition values.
     emptied = [row[0] for row in (
         touched.select(partition_col).distinct()
