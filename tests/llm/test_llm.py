@@ -61,6 +61,13 @@ def test_exact_groups(docs, plain):
         assert (r.keep_id, r.group_size, r.kept) == (max(same), len(same), r.doc_id == max(same))
 
 
+def test_exact_groups_with_one_text_in_a_third_of_all_rows(spark):
+    text = F.when(F.col("id") < 1500, "common").otherwise(F.floor(F.col("id") / 2).cast("string"))
+    found = exact_groups(spark.range(4500).select(F.col("id").alias("doc_id"), text.alias("text"))).collect()
+    assert {(r.doc_id, r.keep_id, r.group_size) for r in found} == {
+        (k, 1499, 1500) if k < 1500 else (k, k | 1, 2) for k in range(4500)} and len(found) == 4500
+
+
 def test_near_groups(docs, plain):
     sets, group = {}, {k: k for k in plain}
     for k, text in plain.items():

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import MARK_POSITIONS, mark_position, marks, rows_without_keys, with_mark
+from tillroll.llm.common import MARK_POSITIONS, join_groups, mark_position, marks, rows_without_keys, staged, with_mark
 
 PREFIX_CHARS = 128
 
@@ -23,7 +23,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lengths, the third hashes the full text of rows whose length and prefix
     repeat.  Between passes only bounded marks travel, so no text is shuffled;
     a mark hit by chance costs one more full hash and changes no result.
-    Groups are counted map side, so a hot text is reduced before the shuffle.
+    Groups are counted map side, so a hot text is reduced before the shuffle,
+    and the few largest groups are broadcast to their rows.
     """
     clean = set(carry)
     if clean & {"keep_id", "group_size", "kept", id_col}:
@@ -42,15 +43,13 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     by_prefix = repeated(with_mark(texts, by_length, length, "_near").where("_near"), prefix)
 
     marked = with_mark(rows, by_prefix, prefix, "_near")
-    # Rows known to be alone get a key of their own: no hot null key in the join.
-    key = F.when(F.col("_near"), F.unhex(F.sha2("_text", 256))).otherwise(F.encode(F.col("_id").cast("string"), "utf-8"))
-    keyed = marked.select("_id", key.alias("_key"), F.col("_near"), *[f"_c_{c}" for c in carry])
-    groups = (
-        keyed.where("_near").groupBy("_key").agg(F.max("_id").alias("_keep"), F.count(F.lit(1)).alias("_n"))
-        .where("_n > 1")
-    )
+    digest = F.when(F.col("_near"), F.sha2("_text", 256))
+    keyed = marked.select("_id", digest.alias("_key"), *[f"_c_{c}" for c in carry])
+    groups = staged(
+        keyed.where(F.col("_key").isNotNull()).groupBy("_key").agg(F.max("_id").alias("_keep"), F.count(F.lit(1)).alias("_n"))
+        .where("_n > 1"), "copies")
     keep = F.coalesce("_keep", "_id")
-    return keyed.join(groups, "_key", "left").select(
+    return join_groups(keyed, groups, "_key", "_n", F.col("_id")).select(
         F.col("_id").alias(id_col), keep.alias("keep_id"), F.coalesce("_n", F.lit(1).cast("long")).alias("group_size"),
         (keep == F.col("_id")).alias("kept"), *[F.col(f"_c_{c}").alias(c) for c in carry],
     )
