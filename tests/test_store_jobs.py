@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 from tillroll import catalog as C
+from tillroll.config import reliable_checkpoint
 from tillroll.functions import coerce_quantity, parse_invoice_date, split_category
 from tillroll.operators.descriptions import parse_descriptions
 from tillroll.operators.dimensions import DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL
@@ -148,3 +149,15 @@ def test_row_groups_without_an_invoice_are_skipped(spark, tmp_path):
     assert duckdb.execute(probe, [files, "invoice number 8"]).fetchone() == (False,)
     missing = [duckdb.execute(probe, [files, f"invoice number {k}"]).fetchone()[0] for k in range(1, 101, 2)]
     assert sum(missing) > 40
+
+
+def test_a_checkpoint_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    kept = reliable_checkpoint(spark.range(1000).mapInArrow(counted, "id long"))
+    assert kept.count() == 1000 and seen.value == 1000

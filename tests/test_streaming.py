@@ -75,6 +75,23 @@ def test_restart_after_crash_between_writes(spark, topic):
     assert _snapshot(_run(spark, topic, interrupted=True)) == _snapshot(_run(spark, topic, interrupted=False))
 
 
+def test_a_batch_writes_a_day_once_and_is_decoded_by_several_tasks(spark, tmp_path):
+    """Made-up lines of one day, more than one file of an exported topic holds."""
+    line = F.to_json(F.struct(
+        F.lit("in_process").alias("tag"), F.concat(F.lit("1-"), F.col("id")).alias("event_id"), F.lit("order").alias("event_type"),
+        F.lit("1").alias("invoice_no"), F.lit("2026-03-01T08:00:00").alias("invoice_timestamp")))
+    records = spark.range(60_000).select(
+        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), F.lit(b"1").alias("msg_key"),
+        line.cast("binary").alias("msg_value"), F.timestamp_seconds(F.col("id")).alias("msg_timestamp"))
+    export = str(tmp_path / "topic")
+    files = export_topic(records, export, batches=1)
+    assert files == 3 == len([name for name in os.listdir(export) if name.startswith("part-")])
+    store = RetailStore(spark, str(tmp_path / "store"))
+    S.run_ingest(read_export_stream(spark, export, files), store, str(tmp_path / "checkpoint"), "t")
+    day = [name for name in os.listdir(os.path.join(store.path("retail_events"), "invoice_date=2026-03-01")) if name.startswith("part-")]
+    assert store.read("retail_events").count() == 60_000 and len(day) == 1
+
+
 def test_stream_equals_brute_force_on_tables(spark, sf_small):
     """Over a whole exported topic: first arrival per id, and orders from lines before the last marker."""
     from tillroll import catalog as C

@@ -17,8 +17,9 @@ from tillroll.schemas import TOPIC_RECORDS
 
 ARRIVAL_ORDER = ["msg_timestamp", "msg_partition", "msg_offset"]
 
-# Records that one task writes to one file of an exported topic.
-RECORDS_PER_FILE = 500_000
+# Records that one task writes to one file of an exported topic.  A file is read, and its
+# messages are decoded, by one task as well.
+RECORDS_PER_FILE = 20_000
 
 
 def read_kafka_stream(spark: SparkSession, options: dict) -> DataFrame:
