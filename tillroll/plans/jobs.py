@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_SOURCE_LABEL, reliable_checkpoint
 from tillroll.functions import in_interval
+from tillroll.llm.common import rows_with_keys
 from tillroll.operators import dimensions as D
 from tillroll.operators import marts as M
 from tillroll.operators import orders as O
@@ -199,7 +200,7 @@ def _order_rows(raw_of_invoices: DataFrame, dedup_lines: bool) -> tuple[DataFram
 def replace_orders(store: RetailStore, invoices: DataFrame, raw: DataFrame, dedup_lines: bool) -> None:
     """Replace the header and lines of the given invoices with a rebuild from raw."""
     invoices = reliable_checkpoint(invoices.select("invoice_no").distinct())
-    scoped = raw.join(invoices, "invoice_no", "left_semi")
+    scoped = rows_with_keys(raw, invoices, "invoice_no")
     headers, lines = _order_rows(scoped, dedup_lines)
     headers, lines = reliable_checkpoint(headers), reliable_checkpoint(lines)
     # Lines first, then headers, so that a failure in between leaves headers
@@ -251,7 +252,7 @@ def _delete_interval(store: RetailStore, start, end, insert: DataFrame | None =
         headers.where(in_interval(F.col("invoice_timestamp"), start, end)).select("invoice_no").distinct()
     )
     lines = store.stored("order_lines")
-    line_days = lines.join(doomed, "invoice_no", "left_semi").select("invoice_date").distinct()
+    line_days = rows_with_keys(lines.select("invoice_no", "invoice_date"), doomed, "invoice_no").select("invoice_date").distinct()
     line_days = reliable_checkpoint(line_days)
     line_rows = _on_days(lines, line_days)
     store.replace("order_lines", line_rows.join(doomed, "invoice_no", "left_anti"), line_days)
@@ -280,11 +281,15 @@ def interval_delete(store: RetailStore, start, end) -> DataFrame:
 
 def interval_reload(store: RetailStore, transactions: DataFrame, start, end, run_id: str,
                     ingested_at=None) -> DataFrame:
-    """Backfill [start, end): delete, reload from landed lines, rebuild orders, count."""
+    """Backfill [start, end): delete, reload from landed lines, rebuild orders, count.
+
+    Rows of the whole tables are shuffled only where their invoice or event id
+    may occur in the interval.
+    """
     raw_before = store.stored("retail_events")
     keep = ~F.coalesce(in_interval(F.col("invoice_timestamp"), start, end), F.lit(False))
-    survivors = raw_before.where(keep).select("event_id")
-    fresh = ingest_candidates(transactions, run_id, ingested_at=ingested_at, start=start, end=end)
+    fresh = reliable_checkpoint(ingest_candidates(transactions, run_id, ingested_at=ingested_at, start=start, end=end))
+    survivors = rows_with_keys(raw_before.where(keep).select("event_id"), fresh, "event_id")
     fresh = reliable_checkpoint(fresh.join(survivors, "event_id", "left_anti"))
     for col in raw_before.columns:
         if col not in fresh.columns:
@@ -299,7 +304,7 @@ def interval_reload(store: RetailStore, transactions: DataFrame, start, end, run
     raw = store.read("retail_events")
     headers, lines = store.read("order_headers"), store.read("order_lines")
     in_headers = headers.where(in_interval(F.col("invoice_timestamp"), start, end))
-    lines_in = lines.join(in_headers.select("invoice_no").distinct(), "invoice_no", "left_semi")
+    lines_in = rows_with_keys(lines.select("invoice_no"), in_headers, "invoice_no")
     pairs = [
         ("retail_events", raw.count(), R.interval_filter(raw, start, end).count()),
         ("order_headers", headers.count(), in_headers.count()),

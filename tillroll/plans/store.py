@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import reliable_checkpoint
+from tillroll.llm.common import rows_with_keys
 from tillroll.schemas import (
     CUSTOMER_COLUMNS,
     HEADER_COLUMNS,
@@ -178,7 +179,7 @@ class RetailStore:
         if days is not None:
             existing = existing.where(F.col(part).isin(list(days)))
         touched = (
-            existing.join(keys, key, "left_semi").select(part)
+            rows_with_keys(existing.select(key, part), keys, key).select(part)
             .unionByName(new_rows.select(part)).distinct()
         )
         touched = reliable_checkpoint(touched)
