@@ -21,3 +21,12 @@ def test_pairs_match_brute_force(spark):
     }
     assert {(r.stock_code_a, r.stock_code_b): (r.invoice_cnt, round(r.lift, 9)) for r in got.collect()} == want
     assert ("", "A") in want and len(want) == 4
+
+
+def test_pairs_are_counted_without_their_codes(spark):
+    """Long codes would otherwise be shuffled with every pair of every task."""
+    rows = [(no, code, "order") for no in "12" for code in ("B", "A")]
+    got = product_pairs(spark.createDataFrame(rows, "invoice_no string, stock_code string, event_type string"), 2)
+    counts = [line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "AS invoice_cnt" in line]
+    assert len(counts) == 1 and "stock_code" not in counts[0]
+    assert [tuple(r) for r in got.collect()] == [("A", "B", 2, 1.0)]

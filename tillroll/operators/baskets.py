@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.config import ORDER
+from tillroll.config import ORDER, reliable_checkpoint
+from tillroll.operators.sequencing import sequence
 
 MIN_INVOICES = 10
 
@@ -15,20 +16,25 @@ def product_pairs(base: DataFrame, min_invoices: int = MIN_INVOICES) -> DataFram
 
     A basket is the set of products ordered on one invoice.  A product in
     fewer baskets than ``min_invoices`` is in no such pair, so its lines are
-    dropped before baskets are joined; pairs are counted map side.
+    dropped before baskets are joined.  The others are numbered in the order
+    of their codes: pairs are joined, counted map side and shuffled as
+    numbers, and only those that are kept get their codes back.
     """
-    baskets = base.where(
+    baskets = reliable_checkpoint(base.where(
         (F.col("event_type") == ORDER) & F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull()
-    ).select("invoice_no", "stock_code").distinct()
+    ).select("invoice_no", "stock_code").distinct())
     products = baskets.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_invoices)
-    lines = baskets.join(products, "stock_code")
-    one = lines.select("invoice_no", F.col("stock_code").alias("stock_code_a"), F.col("n").alias("n_a"))
-    two = lines.select("invoice_no", F.col("stock_code").alias("stock_code_b"), F.col("n").alias("n_b"))
+    products = reliable_checkpoint(sequence(products, ["stock_code"]))
+    lines = baskets.join(products, "stock_code").select("invoice_no", "position")
+    one, two = lines.withColumnRenamed("position", "a"), lines.withColumnRenamed("position", "b")
     pairs = (
-        one.join(two, "invoice_no").where(F.col("stock_code_a") < F.col("stock_code_b"))
-        .groupBy("stock_code_a", "stock_code_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("invoice_cnt"))
+        one.join(two, "invoice_no").where(F.col("a") < F.col("b"))
+        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("invoice_cnt"))
         .where(F.col("invoice_cnt") >= min_invoices)
     )
+    for side in ("a", "b"):
+        codes = products.select(F.col("position").alias(side), F.col("stock_code").alias(f"stock_code_{side}"), F.col("n").alias(f"n_{side}"))
+        pairs = pairs.join(codes, side)
     total = baskets.select(F.count_distinct("invoice_no")).scalar()
     lift = F.col("invoice_cnt").cast("double") * total / (F.col("n_a").cast("double") * F.col("n_b"))
     return pairs.select("stock_code_a", "stock_code_b", "invoice_cnt", lift.alias("lift"))
