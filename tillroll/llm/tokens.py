@@ -18,6 +18,8 @@ from tillroll.llm.arrow_text import gathered, released, slices, text_bytes
 SLICE_BYTES = 5 << 20
 # Word pieces that are encoded as one text, with a bar between them.
 JOINED = 256
+# Such texts that are encoded in one call: a tokenizer's results take far more memory than their ids.
+ENCODED = 16
 BAR = "|"
 # An ASCII punctuation end after a letter or digit, where the tokenizer starts
 # anew.  After a mark or symbol it does not, nor after the letters left out
@@ -42,8 +44,11 @@ def _tokenizer(definition: str):
 
 def _encoded(texts: pa.Array, definition: str, bar: int) -> np.ndarray:
     """Ids of all texts in a row, with ``bar`` after each text."""
-    found = _tokenizer(definition).encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    return np.concatenate([np.empty(0, np.uint32), *(np.array([*x.ids, bar], np.uint32) for x in found)])
+    found = [np.empty(0, np.uint32)]
+    for k in range(0, len(texts), ENCODED):
+        part = _tokenizer(definition).encode_batch_fast(texts[k:k + ENCODED].to_pylist(), add_special_tokens=False)
+        found += [np.array([*x.ids, bar], np.uint32) for x in part]
+    return np.concatenate(found)
 
 
 def _piece_ids(pieces: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,10 +94,10 @@ def _word_ids(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]
     return gathered(flat, sizes, order), sizes[order].reshape(-1, 2).sum(1)
 
 
-def _slices(column: pa.Array) -> Iterator[tuple[pa.Array, pa.Array]]:
+def _slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:
     """Words of the texts, a slice of rows at a time: offsets of each text's words, and words as a dictionary."""
     column = column.cast(pa.large_string()).fill_null("")
-    for lo, hi in slices(text_bytes(column)[1], SLICE_BYTES):
+    for lo, hi in slices(text_bytes(column)[1], size):
         lists = pc.ascii_split_whitespace(column[lo:hi])
         bounds = lists.offsets.to_numpy()
         yield bounds - bounds[0], lists.flatten().dictionary_encode()
@@ -110,13 +115,20 @@ def token_ids(column: pa.Array, definition: str) -> Iterator[tuple[np.ndarray, n
         yield gathered(flat, sizes, index), np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes[index])])[bounds]
 
 
+def token_counts(column: pa.Array, definition: str, size: int = SLICE_BYTES // 2) -> np.ndarray:
+    """Number of ids of each text of ``column``; the texts' ids are not put together."""
+    counts = [np.empty(0, np.int64)]
+    for bounds, words in _slices(column, size):
+        sizes = _word_ids(words.dictionary, definition)[1]
+        counts.append(np.diff(np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes[words.indices.to_numpy()])])[bounds]))
+    return np.concatenate(counts)
+
+
 def with_token_counts(docs: DataFrame, id_col: str, text_col: str, definition: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """``id_col``, the ``extra`` columns and ``n_tokens`` of each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [np.diff(offsets) for _, offsets in token_ids(batch.column(0), definition)]
-            counts = pa.array(np.concatenate([np.empty(0, np.int64), *counts]))
-            yield pa.record_batch([*batch.columns[1:], counts], names)
+            yield pa.record_batch([*batch.columns[1:], pa.array(token_counts(batch.column(0), definition))], names)
 
     rows = docs.select(F.col(text_col).alias("_text"), id_col, *extra)
     names = [id_col, *extra, "n_tokens"]
