@@ -21,6 +21,8 @@ JOINED = 256
 # Such texts that are encoded in one call: a tokenizer's results take far more memory than their ids.
 ENCODED = 16
 BAR = "|"
+# Bytes of word pieces whose ids a worker remembers from one slice to the next.
+KNOWN_BYTES = 16 << 20
 # An ASCII punctuation end after a letter or digit, where the tokenizer starts
 # anew.  After a mark or symbol it does not, nor after the letters left out
 # here, which its normalization ends with a mark.
@@ -75,6 +77,41 @@ def _piece_ids(pieces: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(flat), np.concatenate(sizes).astype(np.int64), place
 
 
+class _KnownPieces:
+    """Word pieces that this worker has encoded, with their ids.
+
+    Most words of a text occur in the texts before it as well, so a slice
+    leaves only its new pieces to encode.  Beyond ``KNOWN_BYTES`` the memory
+    starts anew.
+    """
+
+    def __init__(self, definition: str):
+        self.definition = definition
+        self.clear()
+
+    def clear(self) -> None:
+        self.pieces = pa.array([], pa.large_string())
+        self.flat, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+
+    def ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all known pieces in a row, the number of ids of each, and the place of each of ``pieces`` among them."""
+        if self.pieces.nbytes > KNOWN_BYTES:
+            self.clear()
+        found = pc.index_in(pieces, self.pieces)
+        new = pieces.filter(found.is_null())
+        flat, sizes, place = _piece_ids(new, self.definition)
+        places = found.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = len(self.sizes) + place
+        self.pieces = pa.concat_arrays([self.pieces, new.take(pa.array(np.argsort(place)))])
+        self.flat, self.sizes = np.concatenate([self.flat, flat]), np.concatenate([self.sizes, sizes])
+        return self.flat, self.sizes, places
+
+
+@lru_cache(maxsize=2)
+def _known_pieces(definition: str) -> _KnownPieces:
+    return _KnownPieces(definition)
+
+
 def _word_ids(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each word, joined, and the number of ids of each word.
 
@@ -87,9 +124,10 @@ def _word_ids(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]
     low = pc.if_else(plain, pc.ascii_lower(words), words)
     ended = pc.and_(plain, pc.match_substring_regex(low, ENDED))
     core = pc.if_else(ended, pc.ascii_rtrim(low, characters=string.punctuation), low)
-    tail = pc.if_else(ended, pc.replace_substring_regex(low, r"^(?s:.*?)([!-/:-@\[-`{-~]*)$", r"\1"), "")
+    ends = pc.replace_substring_regex(low.filter(ended), r"^(?s:.*?)([!-/:-@\[-`{-~]*)$", r"\1")
+    tail = pc.replace_with_mask(pa.repeat(pa.scalar("", low.type), len(low)), ended, ends)
     pieces = pa.concat_arrays([core, tail]).dictionary_encode()
-    flat, sizes, place = _piece_ids(pieces.dictionary, definition)
+    flat, sizes, place = _known_pieces(definition).ids(pieces.dictionary)
     order = place[pieces.indices.to_numpy()].reshape(2, -1).T.reshape(-1)
     return gathered(flat, sizes, order), sizes[order].reshape(-1, 2).sum(1)
 
