@@ -11,7 +11,7 @@ from tillroll.operators import messages as Mg
 from tillroll.operators.raw import keep_first
 from tillroll.plans.store import ARRIVAL, RetailStore
 from tillroll.schemas import RAW_COLUMNS
-from tillroll.streaming.ingest import add_lines
+from tillroll.streaming.ingest import add_lines, days_of, index_days
 
 REPAIRABLE = ["bad_time", "bad_number"]
 
@@ -54,6 +54,7 @@ def recover_dead_letters(store: RetailStore, run_id: str, ingested_at=None) -> D
     rows = Mg.raw_rows(usable, run_id, ingested_at)
     first = keep_first(rows, "event_id", F.struct(*ARRIVAL), [*RAW_COLUMNS, *ARRIVAL])
     added = reliable_checkpoint(first.join(store.stored("retail_events").select("event_id"), "event_id", "left_anti"))
-    add_lines(store, added)
+    index_days(store, added)
+    add_lines(store, added, days_of(added))
     store.overwrite("dead_letters", reliable_checkpoint(letters.join(usable.select(*place), place, "left_anti").select(*letters.columns)))
     return added.select(*RAW_COLUMNS)
