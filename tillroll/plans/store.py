@@ -164,7 +164,7 @@ class RetailStore:
         Only partitions holding old or new rows of those keys are rewritten;
         rows of other keys in them are carried over unchanged.  ``days`` names
         the partitions that can hold such rows, where the caller knows them;
-        no others are read.
+        exactly these are rewritten then, and no others are read.
         """
         keys = keys.select(key).distinct()
         if not self.exists(name):
@@ -177,14 +177,15 @@ class RetailStore:
             self.overwrite(name, reliable_checkpoint(content))
             return
         if days is not None:
-            existing = existing.where(F.col(part).isin(list(days)))
-        touched = (
-            rows_with_keys(existing.select(key, part), keys, key).select(part)
-            .unionByName(new_rows.select(part)).distinct()
-        )
-        touched = reliable_checkpoint(touched)
-        in_touched = existing.join(touched.withColumnRenamed(part, "_p"),
-                                   existing[part].eqNullSafe(F.col("_p")), "left_semi")
+            touched = self.spark.createDataFrame([(day,) for day in days], existing.select(part).schema)
+            in_touched = existing.where(F.col(part).isin(list(days)))
+        else:
+            touched = reliable_checkpoint(
+                rows_with_keys(existing.select(key, part), keys, key).select(part)
+                .unionByName(new_rows.select(part)).distinct()
+            )
+            in_touched = existing.join(touched.withColumnRenamed(part, "_p"),
+                                       existing[part].eqNullSafe(F.col("_p")), "left_semi")
         content = in_touched.join(keys, key, "left_anti").unionByName(new_rows.select(*existing.columns))
         self._replace(name, content, touched)
 
