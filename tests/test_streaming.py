@@ -6,16 +6,20 @@ into messages, one line is resent and one record holds broken JSON.
 
 import os
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.test_golden import LINES
+from tillroll.config import together
 from tillroll.operators import replay as P
 from tillroll.operators import transactions as T
+from tillroll.operators.sequencing import sequence
 from tillroll.plans.store import RetailStore
 from tillroll.schemas import TRANSACTIONS
 from tillroll.streaming import ingest as S
+from tillroll.streaming import topic as topics
 from tillroll.streaming.topic import export_topic, read_export_stream
 
 
@@ -114,3 +118,23 @@ def test_stream_equals_brute_force_on_tables(spark, sf_small):
     assert {tuple(r) for r in store.read("order_headers").collect()} == {tuple(r) for r in O.order_info(lines).collect()}
     assert sorted(tuple(r) for r in store.read("order_lines").select("invoice_no", "event_id").collect()) == sorted(
         tuple(r) for r in lines.select("invoice_no", "event_id").collect())
+
+
+def test_independent_steps_run_at_the_same_time(spark):
+    meeting = Barrier(2, timeout=60)
+    assert sorted(together(spark, meeting.wait, meeting.wait)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        together(spark, lambda: 1 / 0, lambda: spark.range(3).count())
+
+
+def test_a_topic_is_ordered_with_one_shuffle_and_keeps_each_record_once(spark, tmp_path, monkeypatch):
+    """Made-up records, each stored twice."""
+    plans = []
+    monkeypatch.setattr(topics, "sequence", lambda df, order: plans.append(df._jdf.queryExecution().executedPlan().toString()) or sequence(df, order))
+    records = spark.range(40).select(
+        (F.col("id") % 2).cast("int").alias("msg_partition"), F.col("id").alias("msg_offset"), F.lit(b"1").alias("msg_key"),
+        F.lit(b"{}").alias("msg_value"), F.timestamp_seconds(100 - F.col("id")).alias("msg_timestamp"))
+    files = export_topic(records.unionByName(records), str(tmp_path), batches=2)
+    assert files == 1 and plans[0].count("Exchange") == 1
+    slices = spark.read.parquet(str(tmp_path)).groupBy(F.input_file_name()).agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*"))
+    assert sorted(row[1:] for row in slices.collect()) == [(0, 19, 20), (20, 39, 20)]

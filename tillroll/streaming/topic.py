@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.messages import distinct_records
+from tillroll.config import reliable_checkpoint
 from tillroll.operators.sequencing import sequence
 from tillroll.schemas import TOPIC_RECORDS
 
@@ -51,8 +51,9 @@ def export_topic(records: DataFrame, folder: str, batches: int) -> int:
     needs.  Returns the number of files of a slice; a stream that takes so
     many files per trigger reads one slice at a time.
     """
-    records = distinct_records(records)
-    positioned = sequence(records, ARRIVAL_ORDER)
+    # Copies of a record are next to each other in arrival order, so one shuffle brings them together and sorts them.
+    ordered = records.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+    positioned = reliable_checkpoint(sequence(ordered.dropDuplicates(ARRIVAL_ORDER), ARRIVAL_ORDER))
     total = positioned.count()
     per_slice = max(1, -(-total // max(1, batches)))
     files = -(-per_slice // RECORDS_PER_FILE)
