@@ -15,6 +15,7 @@ from tests.test_golden import LINES
 from tillroll.config import together
 from tillroll.operators import replay as P
 from tillroll.operators import transactions as T
+from tillroll.operators.messages import TEXT_FIELDS, decode_fields
 from tillroll.operators.sequencing import sequence
 from tillroll.plans.store import RetailStore
 from tillroll.schemas import TRANSACTIONS
@@ -138,3 +139,15 @@ def test_a_topic_is_ordered_with_one_shuffle_and_keeps_each_record_once(spark, t
     assert files == 1 and plans[0].count("Exchange") == 1
     slices = spark.read.parquet(str(tmp_path)).groupBy(F.input_file_name()).agg(F.min("msg_offset"), F.max("msg_offset"), F.count("*"))
     assert sorted(row[1:] for row in slices.collect()) == [(0, 19, 20), (20, 39, 20)]
+
+
+def test_all_cores_decode_a_batch_that_comes_in_one_piece(spark, topic):
+    records = spark.read.parquet(topic).coalesce(1)
+    plan = S.new_records(records)._jdf.queryExecution().executedPlan().toString()
+    decoding = plan.index("parseJson")
+    assert f"RoundRobinPartitioning({spark.sparkContext.defaultParallelism})" in plan[decoding:]
+
+
+def test_the_fields_of_a_message_are_read_together(spark, topic):
+    decoded = decode_fields(spark.read.parquet(topic))
+    assert decoded._jdf.queryExecution().optimizedPlan().toString().count("variant_get") < len(TEXT_FIELDS)

@@ -28,19 +28,19 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["msg_partition", "msg_offset"])
 
 
-def _kind(v: F.Column, field: str) -> F.Column:
-    """JSON kind of one field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (JSON null), ...; null if absent."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
+# JSON numbers are kept as they are, to be judged by their kind.  Of all JSON values only strings convert to bytes.
+_FIELDS = ", ".join([f"{f}: binary" for f in TEXT_FIELDS] + [f"{f}: variant" for f in ("quantity", "unit_price", "seq")])
 
 
 def decode_fields(records: DataFrame) -> DataFrame:
     """Typed message fields of every record, plus the JSON kinds needed for validation.
 
-    The value is parsed once into a VARIANT, in steps that Spark keeps apart
-    because later ones use a result several times.  Each field is read by name and
-    kept only when its JSON kind fits: text fields must be JSON strings,
-    ``quantity`` and ``seq`` integers, ``unit_price`` any number (rounded half
-    up from its decimal text).  A bad field nulls only itself.
+    The value is parsed once into a VARIANT and all fields are taken from it at
+    once, in steps that Spark keeps apart because later ones use a result several
+    times.  Each field is read by name and kept only when its JSON kind fits:
+    text fields must be JSON strings, ``quantity`` and ``seq`` integers,
+    ``unit_price`` any number (rounded half up from its decimal text).  A bad
+    field nulls only itself.
     """
     text = F.col("msg_value").cast("string")
     # The parser ignores what follows a value, so the text is read inside
@@ -52,28 +52,23 @@ def decode_fields(records: DataFrame) -> DataFrame:
         F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).alias("_listed"),
         F.when(text.rlike(r"\}\s*\]"), braced.isNotNull()).otherwise(True).alias("_closed"),
     )
-    v = F.col("_v")
     alone = F.col("_closed") & F.variant_get("_listed", "$[1]", "variant").isNull()
-    parsed = parsed.withColumn("_v", F.when(alone, F.variant_get("_listed", "$[0]", "variant"))).drop("_listed", "_closed")
-    parsed = parsed.withColumn("_v", F.when(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), v))
-    kinds = {f: _kind(v, f) for f in ["quantity", "unit_price", "seq", *TEXT_FIELDS]}
-    cols = [
+    # Null unless the value is a JSON object.
+    fields = F.when(alone, F.try_variant_get("_listed", "$[0]", f"struct<{_FIELDS}>"))
+    parsed = parsed.withColumn("_v", fields).drop("_listed", "_closed")
+    parsed = parsed.select(
+        "*", *[F.schema_of_variant(f"_v.{f}").alias(f"_{f}_kind") for f in ("quantity", "unit_price", "seq")])
+    price_kind = F.col("_unit_price_kind")
+    is_number = price_kind.isin("BIGINT", "DOUBLE", "FLOAT") | price_kind.startswith("DECIMAL")
+    return parsed.select(
         "msg_partition", "msg_offset", "msg_timestamp", "msg_value", "message_key",
-        v.isNotNull().alias("is_json"),
-    ]
-    for f in TEXT_FIELDS:
-        cols.append(F.when(kinds[f] == "STRING", F.variant_get(v, f"$.{f}", "string")).alias(f))
-    is_int = lambda k: k == "BIGINT"
-    is_number = lambda k: k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-    cols += [
-        F.when(is_int(kinds["quantity"]), F.try_variant_get(v, "$.quantity", "int")).alias("quantity"),
-        F.when(is_number(kinds["unit_price"]),
-               F.try_variant_get(v, "$.unit_price", "decimal(10,2)")).alias("unit_price"),
-        F.when(is_int(kinds["seq"]), F.try_variant_get(v, "$.seq", "bigint")).alias("seq"),
-        kinds["quantity"].alias("_quantity_kind"),
-        kinds["unit_price"].alias("_price_kind"),
-    ]
-    return parsed.select(*cols)
+        F.col("_v").isNotNull().alias("is_json"),
+        *[F.col(f"_v.{f}").cast("string").alias(f) for f in TEXT_FIELDS],
+        F.when(F.col("_quantity_kind") == "BIGINT", F.try_variant_get("_v.quantity", "$", "int")).alias("quantity"),
+        F.when(is_number, F.try_variant_get("_v.unit_price", "$", "decimal(10,2)")).alias("unit_price"),
+        F.when(F.col("_seq_kind") == "BIGINT", F.try_variant_get("_v.seq", "$", "bigint")).alias("seq"),
+        "_quantity_kind", price_kind.alias("_price_kind"),
+    )
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
